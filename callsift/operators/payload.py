@@ -39,7 +39,8 @@ def compact_json_length(text: Column) -> Column:
     exponent form, so those tokens are re-measured in integer form when
     integral.
     """
-    tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*"|(-?[0-9.]+E-?[0-9]+)'), F.lit(1))
+    # Strings are matched as an unrolled loop, so long strings do not deepen the regex stack.
+    tokens = F.regexp_extract_all(text, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|(-?[0-9.]+E-?[0-9]+)'), F.lit(1))
     exp_tokens = F.filter(tokens, lambda t: t != "")
     fix = F.aggregate(exp_tokens, F.lit(0),
                       lambda acc, t: acc + _canonical_number_length(t) - F.length(t))

@@ -210,6 +210,10 @@ class ProfileStore:
         older = [v for v in self.versions() if v < version]
         return older[-1] if older else None
 
+    def latest(self) -> int | None:
+        found = self.versions()
+        return found[-1] if found else None
+
     def load(self, version: int) -> tuple[DataFrame, DataFrame]:
         read = self.spark.read.parquet
         return read(self._path("counts", version)), read(self._path("moments", version))
