@@ -20,7 +20,7 @@ from callsift.operators import lof as L
 from callsift.operators.prepare import CONTEXT
 from callsift.session import fresh_output_dir
 from callsift.sources.feature_records import RECORD_COLUMNS, ingest_feature_records
-from callsift.sources.tables import BROKER_ENVELOPE, table_path
+from callsift.sources.tables import BROKER_ENVELOPE
 from callsift.streaming.runner import read_stream, run_batches
 from callsift.streaming.state import VersionedTable
 
@@ -47,10 +47,15 @@ def analyzer_handler(spark: SparkSession, out_dir: str, k: int, ratio: float,
         last = last_t.save(batch_id, last)
         buf = B.trim_buffer(buf, last, max_size)
         ready = B.ready_contexts(buf, last, old_scored, min_new, min_size)
+        ready = ready.cache()
         candidates = buf.join(ready.select(*CONTEXT), CONTEXT, "left_semi")
-        scores = L.lof_scores(L.vectorize(candidates, CONTEXT, FRC_ID), CONTEXT, FRC_ID, k=k)
-        th = L.outlier_threshold(scores, CONTEXT, ratio)
-        outliers = L.select_outliers(candidates, scores, th, CONTEXT, FRC_ID)
+        if ready.isEmpty():
+            outliers = candidates.limit(0).withColumn("lof", F.lit(None).cast("double")) \
+                                 .withColumn("threshold", F.lit(None).cast("double"))
+        else:
+            scores = L.lof_scores(L.vectorize(candidates, CONTEXT, FRC_ID), CONTEXT, FRC_ID, k=k)
+            th = L.outlier_threshold(scores, CONTEXT, ratio)
+            outliers = L.select_outliers(candidates, scores, th, CONTEXT, FRC_ID)
         outliers.write.mode("overwrite").parquet(f"{out_dir}/outliers/batch={batch_id}")
         outliers = spark.read.parquet(f"{out_dir}/outliers/batch={batch_id}")
         kept = buffer_t.save(batch_id, B.evict_outliers(buf, outliers))
@@ -68,14 +73,16 @@ def analyzer_handler(spark: SparkSession, out_dir: str, k: int, ratio: float,
                    "last_seq", F.coalesce("scored", F.lit(False)).alias("scored"),
                    F.coalesce("n_outliers", F.lit(0)).alias("n_outliers")) \
            .write.mode("overwrite").parquet(f"{out_dir}/cycle_log/batch={batch_id}")
+        ready.unpersist()
 
     return handle
 
 
-def run_analyzer_stream(spark: SparkSession, source: str, out_dir: str, k: int = 400, ratio: float = 1e-4,
+def run_analyzer_stream(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
+                        k: int = 400, ratio: float = 1e-4,
                         min_new: int = B.MIN_NEW, min_size: int = B.MIN_SIZE, max_size: int = B.MAX_SIZE,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_stream(spark, source, BROKER_ENVELOPE, max_files_per_trigger).dropDuplicates(
+    stream = read_stream(spark, source, BROKER_ENVELOPE, file_glob, max_files_per_trigger).dropDuplicates(
         ["topic", "partition_id", "msg_offset"])
     run_batches(stream, analyzer_handler(spark, out_dir, k, ratio, min_new, min_size, max_size),
                 f"{out_dir}/checkpoint")
@@ -87,4 +94,5 @@ def emitted_outliers(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def analyzer_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_analyzer_stream(spark, table_path(tables_dir, "frc_log"), fresh_output_dir(spark, "analyzer-stream"))
+    return run_analyzer_stream(spark, tables_dir, fresh_output_dir(spark, "analyzer-stream"),
+                               file_glob="frc_log.parquet")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsift.operators import response as R
 from callsift.session import fresh_output_dir
 from callsift.sources.alarms import decoded_alarms
-from callsift.sources.tables import ALARM_LOG, table_path
+from callsift.sources.tables import ALARM_LOG
 from callsift.streaming.runner import read_stream, run_batches
 from callsift.streaming.state import VersionedTable
 
@@ -32,9 +32,9 @@ def registry_handler(spark: SparkSession, out_dir: str):
     return handle
 
 
-def run_effector_registry(spark: SparkSession, source: str, out_dir: str,
+def run_effector_registry(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_stream(spark, source, ALARM_LOG, max_files_per_trigger)
+    stream = read_stream(spark, source, ALARM_LOG, file_glob, max_files_per_trigger)
     run_batches(stream, registry_handler(spark, out_dir), f"{out_dir}/checkpoint")
     registry = VersionedTable(spark, f"{out_dir}/registry")
     version = registry.latest()
@@ -44,4 +44,5 @@ def run_effector_registry(spark: SparkSession, source: str, out_dir: str,
 
 
 def effector_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_effector_registry(spark, table_path(tables_dir, "alarm_log"), fresh_output_dir(spark, "effector"))
+    return run_effector_registry(spark, tables_dir, fresh_output_dir(spark, "effector"),
+               file_glob="alarm_log.parquet")

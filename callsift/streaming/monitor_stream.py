@@ -18,7 +18,7 @@ from callsift.plans.common import MonitorInputs
 from callsift.session import fresh_output_dir
 from callsift.sources.broker import MESSAGE_ID
 from callsift.sources.invocations import split_invocations
-from callsift.sources.tables import BROKER_ENVELOPE, table_path
+from callsift.sources.tables import BROKER_ENVELOPE
 from callsift.streaming.runner import read_stream, run_batches
 
 PROFILE_COLUMNS = CONTEXT + ["kind", "path", "gram", "n", "mean", "sd"]
@@ -75,12 +75,13 @@ def stored_profile(spark: SparkSession, out_dir: str) -> DataFrame:
     return c.unionByName(m).select(*PROFILE_COLUMNS)
 
 
-def run_monitor_stream(spark: SparkSession, source: str, out_dir: str,
+def run_monitor_stream(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_stream(spark, source, BROKER_ENVELOPE, max_files_per_trigger).dropDuplicates(MESSAGE_ID)
+    stream = read_stream(spark, source, BROKER_ENVELOPE, file_glob, max_files_per_trigger).dropDuplicates(MESSAGE_ID)
     run_batches(stream, monitor_batch_handler(spark, out_dir), f"{out_dir}/checkpoint")
     return stored_profile(spark, out_dir)
 
 
 def monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_monitor_stream(spark, table_path(tables_dir, "inv_log"), fresh_output_dir(spark, "monitor-stream"))
+    return run_monitor_stream(spark, tables_dir, fresh_output_dir(spark, "monitor-stream"),
+               file_glob="inv_log.parquet")
