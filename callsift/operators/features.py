@@ -69,7 +69,8 @@ def rarest_gram(slots: DataFrame, grams: DataFrame, profile: Profile) -> DataFra
     """
     gc = gram_count_table(profile)
     apc = profile.count_kind("agg_path", "agg_path").select(*CONTEXT, "agg_path", F.col("n").alias("_an"))
-    cand = grams.join(gc, CONTEXT + ["agg_path", "size", "gram"], "left") \
+    # Gram counts grow with the data: never broadcast them, whatever the estimate says.
+    cand = grams.join(gc.hint("merge"), CONTEXT + ["agg_path", "size", "gram"], "left") \
                 .withColumn("_gn", F.coalesce(F.col("_gn"), F.lit(0)))
     best = cand.groupBy(*SLOT_KEY, "size").agg(F.min(F.struct("_gn", "agg_path", "gram")).alias("_b"))
     best = best.select(*SLOT_KEY, "size", F.col("_b._gn").alias("n"), F.col("_b.agg_path").alias("agg_path"),

@@ -127,20 +127,41 @@ def flatten_payloads(slots: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         F.when(F.col("kind") == "number", F.variant_get("node", "$", "double")).alias("num"))
 
 
+def _grams_of(strings: Column, size: Column) -> Column:
+    """Distinct grams of an array of non-empty strings."""
+    per_string = F.transform(strings, lambda s: F.transform(F.sequence(F.lit(1), F.length(s)),
+                                                            lambda i: F.substring(s, i, size)))
+    return F.array_distinct(F.flatten(per_string))
+
+
+def once_per_call(leaves: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``cols`` counted once per call.
+
+    A leaf outside any array (path == agg_path) is the only leaf of its
+    aggregated path in its call, so only leaves inside arrays need the
+    deduplicating shuffle.
+    """
+    single = leaves.filter(F.col("path") == F.col("agg_path")).select(*cols)
+    in_arrays = leaves.filter(F.col("path") != F.col("agg_path")).select(*cols).distinct()
+    return single.unionByName(in_arrays)
+
+
 def char_grams(leaves: DataFrame, sizes: tuple[int, ...] = GRAM_SIZES) -> DataFrame:
     """Distinct character grams per call, aggregated path and size.
 
     Grams start at every code point; tails shorter than the size are
-    included.  Duplicates inside one leaf are removed in the row, and
-    across array siblings by one shuffle on the call key.
+    included.  A string outside arrays is deduplicated in its own row;
+    array siblings under one aggregated path are first gathered per call
+    (a group bounded by one payload), so no shuffle runs over the grams.
     """
     strings = leaves.filter((F.col("kind") == "string") & (F.length("str") > 0))
-    per_size = strings.select(*SLOT_KEY, "agg_path", "str", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size"))
-    grams = per_size.select(
-        *SLOT_KEY, "agg_path", "size",
-        F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("str")),
-                                               lambda i: F.substring(F.col("str"), i, F.col("size"))))).alias("gram"))
-    return grams.distinct()
+    single = strings.filter(F.col("path") == F.col("agg_path")).select(*SLOT_KEY, "agg_path",
+                                                                         F.array("str").alias("strs"))
+    siblings = (strings.filter(F.col("path") != F.col("agg_path"))
+                .groupBy(*SLOT_KEY, "agg_path").agg(F.collect_list("str").alias("strs")))
+    grouped = single.unionByName(siblings)
+    sized = grouped.select(*SLOT_KEY, "agg_path", "strs", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size"))
+    return sized.select(*SLOT_KEY, "agg_path", "size", F.explode(_grams_of(F.col("strs"), F.col("size"))).alias("gram"))
 
 
 def observations(slots: DataFrame, leaves: DataFrame, grams: DataFrame) -> DataFrame:

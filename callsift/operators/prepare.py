@@ -46,15 +46,15 @@ def classify_returns(calls: DataFrame) -> DataFrame:
                  .withColumn("returns_number", returns_number))
 
 
-_ZERO = F.parse_json(F.lit("0"))
-_NULL_TEXT = F.parse_json(F.lit('"NULL"'))
+def _json(text: str) -> Column:
+    return F.parse_json(F.lit(text))
 
 
 def normalize_outcomes(calls: DataFrame) -> DataFrame:
     """Normalized result and duration; expects the return flags."""
     result = (F.when(~F.col("returns"), F.lit(None).cast("variant"))
-              .when(F.col("exception"), F.when(F.col("returns_number"), _ZERO).otherwise(_NULL_TEXT))
-              .when(F.is_variant_null("result"), _NULL_TEXT)
+              .when(F.col("exception"), F.when(F.col("returns_number"), _json("0")).otherwise(_json('"NULL"')))
+              .when(F.is_variant_null("result"), _json('"NULL"'))
               .otherwise(F.col("result")))
     return (calls.withColumn("result", result)
                  .withColumn("duration_ms", F.col("end_ms") - F.col("start_ms")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.operators.payload import once_per_call
 from callsift.operators.prepare import CALL_ID, CONTEXT
 
 COUNT_COLUMNS = CONTEXT + ["kind", "path", "gram", "n"]
@@ -24,19 +25,15 @@ def context_counts(calls: DataFrame) -> DataFrame:
     return calls.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _calls_containing(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(*CONTEXT, *keys, *CALL_ID).distinct() \
-             .groupBy(*CONTEXT, *keys).agg(F.count(F.lit(1)).alias("n"))
-
-
 def path_counts(leaves: DataFrame) -> DataFrame:
-    """Calls per context and leaf path."""
-    return _calls_containing(leaves, ["path"])
+    """Calls per context and leaf path (a path occurs at most once in a call)."""
+    return leaves.groupBy(*CONTEXT, "path").agg(F.count(F.lit(1)).alias("n"))
 
 
 def agg_path_counts(leaves: DataFrame) -> DataFrame:
     """Calls per context and aggregated path; array siblings count once."""
-    return _calls_containing(leaves, ["agg_path"])
+    rows = once_per_call(leaves, CALL_ID + CONTEXT + ["agg_path"])
+    return rows.groupBy(*CONTEXT, "agg_path").agg(F.count(F.lit(1)).alias("n"))
 
 
 def gram_counts(grams: DataFrame) -> DataFrame:
@@ -51,14 +48,14 @@ def _moments(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def number_stats(leaves: DataFrame) -> DataFrame:
     """Count, mean and population deviation of the distinct numbers of a call per aggregated path."""
-    obs = leaves.filter(F.col("kind") == "number").select(*CALL_ID, *CONTEXT, "agg_path", "num").distinct()
+    obs = once_per_call(leaves.filter(F.col("kind") == "number"), CALL_ID + CONTEXT + ["agg_path", "num"])
     return _moments(obs, ["agg_path"], "num")
 
 
 def string_length_stats(leaves: DataFrame) -> DataFrame:
     """The same for distinct code-point lengths of strings."""
-    obs = (leaves.filter(F.col("kind") == "string")
-           .select(*CALL_ID, *CONTEXT, "agg_path", F.length("str").cast("double").alias("len")).distinct())
+    strings = leaves.filter(F.col("kind") == "string").withColumn("len", F.length("str").cast("double"))
+    obs = once_per_call(strings, CALL_ID + CONTEXT + ["agg_path", "len"])
     return _moments(obs, ["agg_path"], "len")
 
 
