@@ -118,3 +118,10 @@ def ingest_feature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed feature records: one row per distinct usable broker record."""
     from callsift.sources.feature_records import RECORD_COLUMNS
     return feature_record_table(spark, tables_dir).select(*RECORD_COLUMNS)
+
+
+def feature_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined feature-record messages with their reason, so none is dropped silently."""
+    from callsift.sources.feature_records import feature_record_rejects as rejects
+    from callsift.sources.tables import read_table
+    return rejects(read_table(spark, tables_dir, "frc_log"))
