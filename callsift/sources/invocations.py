@@ -88,8 +88,12 @@ def parse_messages(raw: DataFrame) -> DataFrame:
         & F.coalesce(_field_type(d, "fullyQualifiedMethodName") == "STRING", F.lit(False))
         & F.try_variant_get(d, "$.params", "array<variant>").isNotNull()
     )
+    text = F.col("msg_value")
+    # The JVM parser stops after the first complete value; text after it means the message is not JSON.
+    trailing = ((text.rlike(r"^[ \t\r\n]*\{") & ~text.rlike(r"\}[ \t\r\n]*$"))
+                | (text.rlike(r"^[ \t\r\n]*\[") & ~text.rlike(r"\][ \t\r\n]*$")))
     verdict = (F.when(F.col("msg_value").isNull(), "null")
-               .when(d.isNull(), "unparsed")
+               .when(d.isNull() | trailing, "unparsed")
                .when(~F.col("msg_value").rlike(_OBJECT_START), "not_object")
                .when(~fields_ok, "missing_field"))
     return records.withColumn("verdict", verdict)

@@ -50,3 +50,9 @@ def test_every_distinct_record_lands_once(spark, small_tables):
     assert calls.count() + rejects.count() == distinct
     assert calls.select(*ids).join(rejects.select(*ids), ids).count() == 0
     assert rejects.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made-up message with junk after a complete object.
+    rejects = invocation_rejects(raw_log(spark, [message([1]) + " trailing"])).collect()
+    assert [r.reason for r in rejects] == ["malformed"]
