@@ -69,12 +69,33 @@ def _candidate_schema(group_fields: list[T.StructField]) -> T.StructType:
         T.StructField("w_nbr", T.LongType()), T.StructField("dist", T.DoubleType())])
 
 
+def _own_block_kernel(group_cols, k, metric, ties):
+    """Upper bound of each point's k-distance from the points of its own block."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(pdf["features"].to_numpy()).astype(float)
+        d = pairwise(x, x, metric)
+        w = pdf["w"].to_numpy().astype(np.int64)
+        cut = neighbour_cut(d, w, k, ties)
+        d_pos = np.where(d > 0, d, np.inf)
+        if ties == "distinct":
+            enough = np.array([len(np.unique(row[np.isfinite(row)])) >= k for row in d_pos])
+        else:
+            enough = (np.where(np.isfinite(d_pos), w[None, :], 0).sum(axis=1) >= k)
+        bound = np.where(enough, cut, np.inf)
+        res = pd.DataFrame({"uid": pdf["uid"].to_numpy(), "_bound": bound})
+        for g in group_cols:
+            res.insert(0, g, pdf[g].iloc[0])
+        return res[group_cols + ["uid", "_bound"]]
+    return run
+
+
 def _block_pair_kernel(group_cols, k, metric, ties):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         blk = pdf["_blk"].to_numpy()
         x = np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
         uids = pdf["uid"].to_numpy()
         w = pdf["w"].to_numpy().astype(np.int64)
+        bound = pdf["_bound"].to_numpy().astype(float)
         bi, bj = int(pdf["_bi"].iloc[0]), int(pdf["_bj"].iloc[0])
         if bi == bj:
             directions = [(np.ones(len(pdf), bool), np.ones(len(pdf), bool))]
@@ -87,7 +108,7 @@ def _block_pair_kernel(group_cols, k, metric, ties):
             if len(qi) == 0 or len(ci) == 0:
                 continue
             d = pairwise(x[qi], x[ci], metric)
-            cut = neighbour_cut(d, w[ci], k, ties)
+            cut = np.minimum(neighbour_cut(d, w[ci], k, ties), bound[qi])
             rows, cols = np.nonzero((d > 0) & (d <= cut[:, None]))
             if len(rows) == 0:
                 continue
@@ -106,16 +127,27 @@ def _block_pair_kernel(group_cols, k, metric, ties):
 
 def local_candidates(uniq: DataFrame, group_cols: list[str], k: int, metric: str = "euclid",
                      ties: str = "distinct", block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Per block pair, each query's local k-neighbourhood (a superset of its global one)."""
+    """Per block pair, each query's local k-neighbourhood (a superset of its global one).
+
+    A first pass over each block alone bounds every point's k-distance
+    from above (more candidates can only bring the k-th distance closer);
+    the pair tasks then emit only candidates within that bound, so the
+    candidate set stays near the true neighbourhood however many blocks a
+    context has.
+    """
     sizes = uniq.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size)).cast("int"))
     blocked = (uniq.join(sizes, group_cols).withColumn("_nb", nb)
                .withColumn("_blk", F.pmod(F.xxhash64("uid"), F.col("_nb")).cast("int")))
-    pairs = blocked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))) \
-                   .withColumn("_bi", F.least("_blk", "_other")).withColumn("_bj", F.greatest("_blk", "_other"))
     fields = [f for f in uniq.schema.fields if f.name in group_cols]
     fields = sorted(fields, key=lambda f: group_cols.index(f.name))
-    return (pairs.select(*group_cols, "_bi", "_bj", "_blk", "uid", "w", "features")
+    bound_schema = T.StructType(fields + [T.StructField("uid", T.StringType()), T.StructField("_bound", T.DoubleType())])
+    bounds = (blocked.select(*group_cols, "_blk", "uid", "w", "features").groupBy(*group_cols, "_blk")
+              .applyInPandas(_own_block_kernel(group_cols, k, metric, ties), bound_schema))
+    blocked = blocked.join(bounds, group_cols + ["uid"])
+    pairs = blocked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))) \
+                   .withColumn("_bi", F.least("_blk", "_other")).withColumn("_bj", F.greatest("_blk", "_other"))
+    return (pairs.select(*group_cols, "_bi", "_bj", "_blk", "uid", "w", "features", "_bound")
             .groupBy(*group_cols, "_bi", "_bj")
             .applyInPandas(_block_pair_kernel(group_cols, k, metric, ties), _candidate_schema(fields)))
 
