@@ -45,12 +45,14 @@ def pairwise(q: np.ndarray, c: np.ndarray, metric: str = "euclid") -> np.ndarray
     return np.round(acc, DECIMALS)
 
 
-def neighbour_cut(d: np.ndarray, weights: np.ndarray, k: int, ties: str) -> np.ndarray:
+def neighbour_cut(d: np.ndarray, weights: np.ndarray, k: int, ties: str, with_counts: bool = False):
     """Per query row, the largest distance inside its k-neighbourhood.
 
     Zero distances never count.  ``ties='distinct'`` counts distinct
     distances; ``ties='points'`` counts candidates with their weights.
-    Rows without any non-zero distance get -inf.
+    Rows without any non-zero distance get -inf.  With ``with_counts``,
+    also returns per row how many distances (distinct, or weighted points)
+    there are, so a caller can tell a full k-neighbourhood from a short one.
     """
     d = np.where(d > 0, d, np.inf)
     order = np.argsort(d, axis=1, kind="stable")
@@ -61,6 +63,7 @@ def neighbour_cut(d: np.ndarray, weights: np.ndarray, k: int, ties: str) -> np.n
     if ties == "distinct":
         rank = np.cumsum(new, axis=1)
         keep = finite & (rank <= k)
+        count = np.where(finite, rank, 0).max(axis=1)
     elif ties == "points":
         w = weights[order]
         cum = np.cumsum(w, axis=1)
@@ -69,6 +72,8 @@ def neighbour_cut(d: np.ndarray, weights: np.ndarray, k: int, ties: str) -> np.n
         start = np.where(new, before, -1)
         start = np.maximum.accumulate(start, axis=1)
         keep = finite & (start < k)
+        count = np.where(finite, w, 0).sum(axis=1)
     else:
         raise ValueError(f"unknown ties rule {ties!r}")
-    return np.where(keep, s, -np.inf).max(axis=1)
+    cut = np.where(keep, s, -np.inf).max(axis=1)
+    return (cut, count) if with_counts else cut

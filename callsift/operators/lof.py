@@ -29,8 +29,17 @@ from pyspark.sql import types as T
 
 from callsift.functions.distances import neighbour_cut, pairwise
 from callsift.functions.scoring import outlier_multiplier
+from callsift.session import materialize
 
 BLOCK_SIZE = 1024
+# Blocks grow with k, so that the own-block bound on a k-distance stays
+# tight (candidates per query are about k times the number of blocks);
+# the cap keeps one block pair's distance matrix within a few hundred MB.
+MAX_BLOCK_SIZE = 4096
+
+
+def block_size_for(k: int, block_size: int = BLOCK_SIZE) -> int:
+    return max(block_size, min(MAX_BLOCK_SIZE, 8 * k))
 
 
 def vectorize(records: DataFrame, group_cols: list[str], id_cols: list[str]) -> DataFrame:
@@ -46,26 +55,24 @@ def vectorize(records: DataFrame, group_cols: list[str], id_cols: list[str]) ->
     return j.select(*group_cols, *id_cols, "names", feats.alias("features"))
 
 
-def _point_key(id_cols: list[str]):
-    return F.to_json(F.struct(*[F.col(c) for c in id_cols]))
-
-
 def unique_points(points: DataFrame, group_cols: list[str], id_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """(weighted unique vectors, member-to-vector map).
 
     Unique vectors: group cols, uid, w, features.  Members: group cols,
-    id cols, uid.
+    id cols, uid.  ``uid`` is a compact BIGINT numbered on a checkpointed
+    table, so it is exact and stays fixed if a stage is recomputed.
     """
-    keyed = points.select(*group_cols, *id_cols, "features", _point_key(id_cols).alias("_pk"))
-    uniq = keyed.groupBy(*group_cols, "features").agg(F.count(F.lit(1)).alias("w"), F.min("_pk").alias("uid"))
-    members = keyed.join(uniq.select(*group_cols, "features", "uid"), group_cols + ["features"]) \
-                   .select(*group_cols, *id_cols, "uid")
+    uniq = points.groupBy(*group_cols, "features").agg(F.count(F.lit(1)).alias("w"))
+    uniq = materialize(uniq.withColumn("uid", F.monotonically_increasing_id()))
+    members = points.select(*group_cols, *id_cols, "features") \
+                    .join(uniq.select(*group_cols, "features", "uid"), group_cols + ["features"]) \
+                    .select(*group_cols, *id_cols, "uid")
     return uniq, members
 
 
 def _candidate_schema(group_fields: list[T.StructField]) -> T.StructType:
     return T.StructType(group_fields + [
-        T.StructField("uid", T.StringType()), T.StructField("nbr", T.StringType()),
+        T.StructField("uid", T.LongType()), T.StructField("nbr", T.LongType()),
         T.StructField("w_nbr", T.LongType()), T.StructField("dist", T.DoubleType())])
 
 
@@ -75,12 +82,8 @@ def _own_block_kernel(group_cols, k, metric, ties):
         x = np.stack(pdf["features"].to_numpy()).astype(float)
         d = pairwise(x, x, metric)
         w = pdf["w"].to_numpy().astype(np.int64)
-        cut = neighbour_cut(d, w, k, ties)
-        d_pos = np.where(d > 0, d, np.inf)
-        if ties == "distinct":
-            enough = np.array([len(np.unique(row[np.isfinite(row)])) >= k for row in d_pos])
-        else:
-            enough = (np.where(np.isfinite(d_pos), w[None, :], 0).sum(axis=1) >= k)
+        cut, count = neighbour_cut(d, w, k, ties, with_counts=True)
+        enough = count >= k
         bound = np.where(enough, cut, np.inf)
         res = pd.DataFrame({"uid": pdf["uid"].to_numpy(), "_bound": bound})
         for g in group_cols:
@@ -117,7 +120,7 @@ def _block_pair_kernel(group_cols, k, metric, ties):
         if out:
             res = pd.concat(out, ignore_index=True)
         else:
-            res = pd.DataFrame({"uid": pd.Series([], dtype=object), "nbr": pd.Series([], dtype=object),
+            res = pd.DataFrame({"uid": pd.Series([], dtype=np.int64), "nbr": pd.Series([], dtype=np.int64),
                                 "w_nbr": pd.Series([], dtype=np.int64), "dist": pd.Series([], dtype=float)})
         for g in group_cols:
             res.insert(0, g, pdf[g].iloc[0])
@@ -141,7 +144,7 @@ def local_candidates(uniq: DataFrame, group_cols: list[str], k: int, metric: str
                .withColumn("_blk", F.pmod(F.xxhash64("uid"), F.col("_nb")).cast("int")))
     fields = [f for f in uniq.schema.fields if f.name in group_cols]
     fields = sorted(fields, key=lambda f: group_cols.index(f.name))
-    bound_schema = T.StructType(fields + [T.StructField("uid", T.StringType()), T.StructField("_bound", T.DoubleType())])
+    bound_schema = T.StructType(fields + [T.StructField("uid", T.LongType()), T.StructField("_bound", T.DoubleType())])
     bounds = (blocked.select(*group_cols, "_blk", "uid", "w", "features").groupBy(*group_cols, "_blk")
               .applyInPandas(_own_block_kernel(group_cols, k, metric, ties), bound_schema))
     blocked = blocked.join(bounds, group_cols + ["uid"])
@@ -167,9 +170,9 @@ def select_neighbourhoods(cands: DataFrame, group_cols: list[str], k: int, ties:
 
 
 def neighbourhoods(uniq: DataFrame, group_cols: list[str], k: int, metric: str = "euclid",
-                   ties: str = "distinct", block_size: int = BLOCK_SIZE) -> DataFrame:
-    return select_neighbourhoods(local_candidates(uniq, group_cols, k, metric, ties, block_size),
-                                 group_cols, k, ties)
+                   ties: str = "distinct", block_size: int | None = None) -> DataFrame:
+    size = block_size if block_size is not None else block_size_for(k)
+    return select_neighbourhoods(local_candidates(uniq, group_cols, k, metric, ties, size), group_cols, k, ties)
 
 
 def reachability(edges: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -195,7 +198,7 @@ def lof_from_edges(uniq: DataFrame, edges: DataFrame, group_cols: list[str]) ->
 
 
 def lof_scores(points: DataFrame, group_cols: list[str], id_cols: list[str], k: int = 5,
-               metric: str = "euclid", ties: str = "distinct", block_size: int = BLOCK_SIZE) -> DataFrame:
+               metric: str = "euclid", ties: str = "distinct", block_size: int | None = None) -> DataFrame:
     """LOF of every point: group cols, id cols, lrd, lof.
 
     ``points`` needs the group and id columns and ``features`` (array of
@@ -208,7 +211,7 @@ def lof_scores(points: DataFrame, group_cols: list[str], id_cols: list[str], k:
 
 
 def knn_neighbourhoods(points: DataFrame, group_cols: list[str], id_cols: list[str], k: int = 5,
-                       metric: str = "euclid", ties: str = "distinct", block_size: int = BLOCK_SIZE) -> DataFrame:
+                       metric: str = "euclid", ties: str = "distinct", block_size: int | None = None) -> DataFrame:
     """One row per point and neighbour (copies of a vector expanded): ids, nbr ids, dist, k_dist."""
     uniq, members = unique_points(points, group_cols, id_cols)
     edges = neighbourhoods(uniq, group_cols, k, metric, ties, block_size)
@@ -220,7 +223,7 @@ def knn_neighbourhoods(points: DataFrame, group_cols: list[str], id_cols: list[s
 
 
 def reachability_density(points: DataFrame, group_cols: list[str], id_cols: list[str], k: int = 5,
-                         metric: str = "euclid", ties: str = "distinct", block_size: int = BLOCK_SIZE) -> DataFrame:
+                         metric: str = "euclid", ties: str = "distinct", block_size: int | None = None) -> DataFrame:
     """lrd of every point; null when it has no neighbour."""
     return lof_scores(points, group_cols, id_cols, k, metric, ties, block_size).select(*group_cols, *id_cols, "lrd")
 

@@ -101,3 +101,14 @@ def test_other_metrics(spark):
     assert pairwise(q, c, "manhattan").tolist() == [[2.0, 3.0]]
     assert pairwise(q, c, "clark")[0, 0] == pytest.approx(0.5)
     assert pairwise(q, c, "pearson")[0, 1] == pytest.approx(0.0, abs=1e-9)
+
+
+def test_transformer_on_ml_vectors(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import types as T
+
+    from callsift.operators.lof_transformer import LocalOutlierFactor
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("vec", VectorUDT())])
+    df = spark.createDataFrame([(i, Vectors.dense([float(v)])) for i, v in enumerate([0, 1, 2, 3, 10])], schema)
+    out = LocalOutlierFactor(k=2, featuresCol="vec", idCols=["id"]).transform(df)
+    assert [r.lof for r in out.orderBy("id").collect()] == pytest.approx([1, 1, 1, 1, 3.75])
