@@ -142,6 +142,26 @@ def fit_profile(calls: DataFrame, slots: DataFrame, leaves: DataFrame, grams: Da
     return Profile(counts, first.moments.unionByName(P.rarity_moments(rarest)))
 
 
+def fit_and_store(calls: DataFrame, slots: DataFrame, leaves: DataFrame, grams: DataFrame, folder: str) -> Profile:
+    """``fit_profile`` with each pass written before the next reads it."""
+    spark = calls.sparkSession
+    P.learn_counts(calls, leaves, grams).write.mode("overwrite").parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    P.learn_moments(leaves, slots).write.mode("overwrite").parquet(f"{folder}/first_moments")
+    first = Profile(counts, spark.read.parquet(f"{folder}/first_moments"))
+    rarity = P.rarity_moments(rarest_gram(slots, grams, first))
+    first.moments.unionByName(rarity).write.mode("overwrite").parquet(f"{folder}/moments")
+    return Profile(counts, spark.read.parquet(f"{folder}/moments"))
+
+
+def stored_profile(profile: Profile, folder: str) -> Profile:
+    """Write a fitted profile once and read it back, so lookups do not refit it."""
+    spark = profile.counts.sparkSession
+    profile.counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    profile.moments.write.mode("overwrite").parquet(f"{folder}/moments")
+    return Profile(spark.read.parquet(f"{folder}/counts"), spark.read.parquet(f"{folder}/moments"))
+
+
 def _arg_index(slot: Column) -> Column:
     return F.substring(slot, 2, 10)
 

@@ -119,7 +119,7 @@ def whole_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fitted(spark: SparkSession, tables_dir: str, labelled: bool = False) -> tuple[MonitorInputs, FE.Profile]:
     calls = labelled_calls(spark, tables_dir) if labelled else lazy_inputs(spark, tables_dir).calls
     m = MonitorInputs.from_calls(spark, calls)
-    return m, FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
+    return m, FE.fit_and_store(m.calls, m.slots, m.leaves, m.grams, fresh_output_dir(spark, "profile"))
 
 
 def rarity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def run_monitor(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     profiled = PR.label_requests(PR.profiled_calls(calls), read_table(spark, tables_dir, "requests"))
     m = MonitorInputs.from_calls(spark, profiled, f"{out_dir}/inputs")
-    prof = FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
+    prof = FE.fit_and_store(m.calls, m.slots, m.leaves, m.grams, f"{out_dir}/fit")
     store = P.ProfileStore(spark, f"{out_dir}/profile")
     store.save(1, prof.counts, prof.moments)
     counts, moments = store.load(1)
