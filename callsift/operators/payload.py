@@ -72,6 +72,22 @@ def explode_slots(calls: DataFrame) -> DataFrame:
     return out.withColumn("fset", feature_set(F.col("slot"), F.col("shape"), F.col("returns_string")))
 
 
+def nesting_depth(value: Column) -> Column:
+    """Levels of objects and arrays inside a value (0 for a scalar).
+
+    Counted on the compact JSON text: strings are removed (as an unrolled
+    loop, so long strings do not deepen the regex stack), then every '[' or
+    '{' opens a level and every ']' or '}' closes one.
+    """
+    text = F.regexp_replace(F.to_json(value), r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    brackets = F.regexp_replace(text, r"[^\[\]{}]", "")
+    steps = F.transform(F.split(brackets, ""), lambda c: F.when(c.isin("[", "{"), 1).when(c.isin("]", "}"), -1)
+                        .otherwise(0))
+    walk = F.aggregate(steps, F.struct(F.lit(0).alias("d"), F.lit(0).alias("m")),
+                       lambda acc, x: F.struct((acc["d"] + x).alias("d"), F.greatest(acc["m"], acc["d"] + x).alias("m")))
+    return walk["m"]
+
+
 def feature_set(slot: Column, shape: Column, returns_string: Column) -> Column:
     """Which features a slot gets: 'object' (six), 'string' (three), 'number' (one) or 'none'.
 

@@ -45,3 +45,11 @@ def test_observations_count_repeats_once(spark):
     obs = observations(m.slots, m.leaves, m.grams)
     nums = sorted(r.value for r in obs.filter(F.col("kind") == "number").collect())
     assert nums == [2.0, 5.0]
+
+
+def test_nesting_depth_counts_mixed_arrays_and_ignores_strings(spark):
+    from callsift.operators.payload import nesting_depth
+    texts = ['5', '{"a":1}', '{"a_b":[[1,[2]]],"s":"[[[{"}', '[[[["x"]]]]']
+    df = spark.createDataFrame([(t,) for t in texts], "j string")
+    got = [r.d for r in df.select(nesting_depth(F.parse_json("j")).alias("d")).collect()]
+    assert got == [0, 1, 4, 4]
