@@ -125,9 +125,11 @@ def select_scope(calls: DataFrame, scope: DataFrame) -> DataFrame:
 
     ignored = any_of(F.col("_ignore"), lambda p: F.col("_class").startswith(p))
     in_package = any_of(F.col("_apply.packages"), lambda p: F.col("_class").startswith(p))
+
     def method_ok(m):
-        return (m["name"] == F.col("_simple")) & (
-        (m["parameters"] == 0) | (m["parameters"] == F.col("n_params")))
+        arity_ok = (m["parameters"] == 0) | (m["parameters"] == F.col("n_params"))
+        return (m["name"] == F.col("_simple")) & arity_ok
+
     in_class = any_of(F.col("_apply.classes"), lambda k: (k["name"] == F.col("_class")) & (
         k["methods"].isNull() | any_of(k["methods"], method_ok)))
     cond = ((F.col("sw_id") == F.col("_swid")) & (F.col("_cx") == F.col("_cfg_cx"))
