@@ -181,22 +181,31 @@ def char_grams(leaves: DataFrame, sizes: tuple[int, ...] = GRAM_SIZES) -> DataFr
 
 
 def observations(slots: DataFrame, leaves: DataFrame, grams: DataFrame) -> DataFrame:
-    """The set of facts of each call: paths, grams, numbers, string and whole lengths."""
+    """The set of facts of each call: paths, grams, numbers, string and whole lengths.
+
+    Paths, grams and whole lengths are already unique per call; only facts
+    of leaves inside arrays are deduplicated.
+    """
     base = CALL_ID + CONTEXT
     null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def facts(df, kind, path, gram, value):
+        return df.select(*base, F.lit(kind).alias("kind"), path.alias("path"), gram.alias("gram"), value.alias("value"))
+
+    numbers = leaves.filter(F.col("kind") == "number")
+    strings = leaves.filter(F.col("kind") == "string").withColumn("len", F.length("str").cast("double"))
     parts = [
-        leaves.select(*base, F.lit("path").alias("kind"), F.col("path"), null_s.alias("gram"), null_d.alias("value")),
-        leaves.select(*base, F.lit("agg_path").alias("kind"), F.col("agg_path").alias("path"), null_s.alias("gram"), null_d.alias("value")),
+        facts(leaves, "path", F.col("path"), null_s, null_d),
+        facts(once_per_call(leaves, base + ["agg_path"]), "agg_path", F.col("agg_path"), null_s, null_d),
         grams.select(*base, F.concat(F.lit("gram"), F.col("size").cast("string")).alias("kind"),
                      F.col("agg_path").alias("path"), "gram", null_d.alias("value")),
-        leaves.filter(F.col("kind") == "number").select(*base, F.lit("number").alias("kind"), F.col("agg_path").alias("path"),
-                                                        null_s.alias("gram"), F.col("num").alias("value")),
-        leaves.filter(F.col("kind") == "string").select(*base, F.lit("string_length").alias("kind"), F.col("agg_path").alias("path"),
-                                                        null_s.alias("gram"), F.length("str").cast("double").alias("value")),
-        slots.select(*base, F.lit("whole_length").alias("kind"), F.col("slot").alias("path"),
-                     null_s.alias("gram"), F.col("whole_len").cast("double").alias("value")),
+        facts(once_per_call(numbers, base + ["agg_path", "num"]), "number",
+              F.col("agg_path"), null_s, F.col("num")),
+        facts(once_per_call(strings, base + ["agg_path", "len"]), "string_length",
+              F.col("agg_path"), null_s, F.col("len")),
+        facts(slots, "whole_length", F.col("slot"), null_s, F.col("whole_len").cast("double")),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out

@@ -53,3 +53,17 @@ def test_nesting_depth_counts_mixed_arrays_and_ignores_strings(spark):
     df = spark.createDataFrame([(t,) for t in texts], "j string")
     got = [r.d for r in df.select(nesting_depth(F.parse_json("j")).alias("d")).collect()]
     assert got == [0, 1, 4, 4]
+
+
+def test_observations_are_a_set(spark):
+    from callsift.operators.payload import observations
+    m = call_inputs(spark, [{"items": [{"q": 2, "s": "ab"}, {"q": 2, "s": "ab"}, {"q": 5, "s": "c"}], "t": "ab"},
+                            {"items": []}])
+    obs = observations(m.slots, m.leaves, m.grams)
+    rows = [tuple(r) for r in obs.collect()]
+    assert len(rows) == len(set(rows))
+    kinds = {}
+    for r in obs.collect():
+        kinds.setdefault(r.kind, []).append((r.path, r.gram, r.value))
+    assert sorted(kinds["agg_path"]) == [("p0_items_q", None, None), ("p0_items_s", None, None), ("p0_t", None, None)]
+    assert sorted(kinds["string_length"]) == [("p0_items_s", None, 1.0), ("p0_items_s", None, 2.0), ("p0_t", None, 2.0)]
