@@ -21,9 +21,15 @@ from callsift.operators.prepare import CALL_ID, CONTEXT
 
 @dataclass
 class Profile:
-    """Long count and moment tables (see :mod:`callsift.operators.profile`)."""
+    """Long count and moment tables (see :mod:`callsift.operators.profile`).
+
+    ``rarest`` optionally holds the rarest-gram table of the calls the
+    profile was fitted on; it depends on the counts only, so records of
+    those same calls reuse it instead of joining the grams again.
+    """
     counts: DataFrame
     moments: DataFrame
+    rarest: DataFrame | None = None
 
     def count_kind(self, kind: str, path_as: str = "path") -> DataFrame:
         return self.counts.filter(F.col("kind") == kind).select(*CONTEXT, F.col("path").alias(path_as), "gram", "n")
@@ -149,9 +155,10 @@ def fit_and_store(calls: DataFrame, slots: DataFrame, leaves: DataFrame, grams:
     counts = spark.read.parquet(f"{folder}/counts")
     P.learn_moments(leaves, slots).write.mode("overwrite").parquet(f"{folder}/first_moments")
     first = Profile(counts, spark.read.parquet(f"{folder}/first_moments"))
-    rarity = P.rarity_moments(rarest_gram(slots, grams, first))
-    first.moments.unionByName(rarity).write.mode("overwrite").parquet(f"{folder}/moments")
-    return Profile(counts, spark.read.parquet(f"{folder}/moments"))
+    rarest_gram(slots, grams, first).write.mode("overwrite").parquet(f"{folder}/rarest")
+    rarest = spark.read.parquet(f"{folder}/rarest")
+    first.moments.unionByName(P.rarity_moments(rarest)).write.mode("overwrite").parquet(f"{folder}/moments")
+    return Profile(counts, spark.read.parquet(f"{folder}/moments"), rarest)
 
 
 def stored_profile(profile: Profile, folder: str) -> Profile:
@@ -184,7 +191,8 @@ def feature_entries(slots: DataFrame, leaves: DataFrame, grams: DataFrame, profi
     obj, strg, num = (F.col("fset") == "object"), (F.col("fset") == "string"), (F.col("fset") == "number")
     wl = whole_length_variation(slots, profile)
     pr = path_rarity(slots, leaves, profile)
-    rv = rarity_variation(rarest_gram(slots, grams, profile), profile)
+    rarest = profile.rarest if profile.rarest is not None else rarest_gram(slots, grams, profile)
+    rv = rarity_variation(rarest, profile)
     sl = string_length_variation(slots, leaves, profile)
     nv = number_variation(slots, leaves, profile)
     gram_blame = F.coalesce(F.concat(F.col("agg_path"), F.lit("/"), F.col("gram")), F.lit(""))

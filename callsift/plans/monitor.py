@@ -124,7 +124,7 @@ def _fitted(spark: SparkSession, tables_dir: str, labelled: bool = False) -> tup
 
 def rarity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, prof = _fitted(spark, tables_dir)
-    return P.rarity_stats(FE.rarest_gram(m.slots, m.grams, prof))
+    return P.rarity_stats(prof.rarest)
 
 
 def _batches(spark: SparkSession, tables_dir: str) -> tuple[MonitorInputs, MonitorInputs]:
@@ -168,12 +168,12 @@ def path_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rarest_gram(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, prof = _fitted(spark, tables_dir)
-    return FE.rarest_gram(m.slots, m.grams, prof).select(*CALL_ID, "slot", "size", "agg_path", "gram", "n", "f")
+    return prof.rarest.select(*CALL_ID, "slot", "size", "agg_path", "gram", "n", "f")
 
 
 def rarity_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, prof = _fitted(spark, tables_dir)
-    return FE.rarity_variation(FE.rarest_gram(m.slots, m.grams, prof), prof).select(*CALL_ID, "slot", "size", "z")
+    return FE.rarity_variation(prof.rarest, prof).select(*CALL_ID, "slot", "size", "z")
 
 
 def string_length_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def whole_length_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smooth_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, prof = _fitted(spark, tables_dir)
-    return FE.smooth_rarity(FE.rarest_gram(m.slots, m.grams, prof), prof).select(
+    return FE.smooth_rarity(prof.rarest, prof).select(
         *CALL_ID, "slot", "size", "n", "n_smoothed")
 
 
@@ -223,7 +223,7 @@ def run_monitor(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     store = P.ProfileStore(spark, f"{out_dir}/profile")
     store.save(1, prof.counts, prof.moments)
     counts, moments = store.load(1)
-    records = FE.feature_records(m.calls, m.slots, m.leaves, m.grams, FE.Profile(counts, moments))
+    records = FE.feature_records(m.calls, m.slots, m.leaves, m.grams, FE.Profile(counts, moments, prof.rarest))
     records.write.mode("overwrite").parquet(f"{out_dir}/feature_records")
     written = spark.read.parquet(f"{out_dir}/feature_records")
     write_topics(written, f"{out_dir}/frc_topics", topic_name("FRC", F.col("sw_id"), F.col("cx_id"), F.col("call_stack_id")),

@@ -86,3 +86,19 @@ def test_split_batches_merge_to_one_fit(spark):
     once = {(r.kind, r.path): (r.n, r.mean, r.sd) for r in P.learn_moments(whole.leaves, whole.slots).collect()}
     for r in merged.collect():
         assert (r.n, r.mean, r.sd) == pytest.approx(once[(r.kind, r.path)], abs=1e-9)
+
+
+def test_stored_fit_gives_the_same_records(spark, tmp_path):
+    m = call_inputs(spark, FIT + NEW)
+    direct = FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
+    stored = FE.fit_and_store(m.calls, m.slots, m.leaves, m.grams, str(tmp_path / "fit"))
+    assert stored.rarest is not None
+
+    def records(prof):
+        return {r.msg_offset: (r.record, r.suspects)
+                for r in FE.feature_records(m.calls, m.slots, m.leaves, m.grams, prof).collect()}
+    a, b = records(direct), records(stored)
+    assert a.keys() == b.keys()
+    for key in a:
+        assert a[key][0] == pytest.approx(b[key][0], abs=1e-9)
+        assert a[key][1] == b[key][1]
