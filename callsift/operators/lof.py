@@ -178,7 +178,9 @@ def neighbourhoods(uniq: DataFrame, group_cols: list[str], k: int, metric: str =
 def reachability(edges: DataFrame, group_cols: list[str]) -> DataFrame:
     """lrd per unique point: weight of N(p) over its summed reachability distances."""
     kd = edges.select(*group_cols, F.col("uid").alias("nbr"), F.col("k_dist").alias("_kd_nbr")).distinct()
-    j = edges.join(kd, group_cols + ["nbr"])
+    # Neighbour edges grow as n * k and compress well, so a small shuffle size says little about
+    # their size in memory: these joins stay sort-merge joins.
+    j = edges.hint("merge").join(kd, group_cols + ["nbr"])
     reach = F.greatest(F.col("dist"), F.col("_kd_nbr"))
     return j.groupBy(*group_cols, "uid").agg(
         (F.sum("w_nbr") / F.sum(F.col("w_nbr") * reach)).alias("lrd"))
@@ -188,7 +190,7 @@ def lof_from_edges(uniq: DataFrame, edges: DataFrame, group_cols: list[str]) ->
     """LOF per unique point: mean neighbour lrd over own lrd; 1 without neighbours."""
     lrd = reachability(edges, group_cols)
     nbr_lrd = lrd.select(*group_cols, F.col("uid").alias("nbr"), F.col("lrd").alias("_lrd_nbr"))
-    mean_nbr = (edges.join(nbr_lrd, group_cols + ["nbr"])
+    mean_nbr = (edges.hint("merge").join(nbr_lrd, group_cols + ["nbr"])
                 .groupBy(*group_cols, "uid")
                 .agg((F.sum(F.col("w_nbr") * F.col("_lrd_nbr")) / F.sum("w_nbr")).alias("_mean_nbr")))
     scored = uniq.select(*group_cols, "uid").join(lrd, group_cols + ["uid"], "left") \
