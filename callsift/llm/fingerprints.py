@@ -8,7 +8,7 @@ that long and short texts alike have some that an edit leaves whole, and the
 share of equal hashes tells how alike two texts are.
 
 Terms are held as 64-bit hashes.  The lexicon travels as a bitmap of fixed
-size that the queries carry as a constant: one in several dozen foreign
+size that the queries carry as a constant: about one in ten foreign
 terms passes it, the same ones for every text.
 """
 
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 #: Shares of all documents between which a term's document frequency must lie, and the least frequency.
 RAREST, COMMONEST, LEAST_DOCUMENTS = 0.0002, 0.02, 2
 BITMAP_BITS = 20
-#: Subsets keep every second, fourth, eighth ... term; so many subsets of each density.
+#: After the whole lexicon, subsets keep every second, fourth, eighth ... term; so many subsets of each density.
 DENSITIES, SUBSETS = 10, 4
 
 
 def terms(text: Column) -> Column:
     """Hashes of the distinct words of a text in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
-    return F.transform(F.array_distinct(words), lambda word: F.xxhash64(word))
+    words = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(words), F.xxhash64(F.lit("")))
 
 
 def slot(term: Column) -> Column:
@@ -63,15 +63,18 @@ def fingerprint(text: Column, bitmap: str) -> Column:
     used = F.transform(chosen, lambda c: F.array_sort(
         F.when(F.size(c["known"]) > 0, c["known"]).when(F.size(c["all"]) > 0, c["all"]).otherwise(F.array(F.xxhash64(text)))))
 
-    def subset(of: Column, i: Column) -> Column:
-        density = F.floor(i / SUBSETS).cast("int")
-        mask = F.element_at(F.array(*(F.lit((2 << d) - 1) for d in range(DENSITIES))), density + 1).cast("long")
-        return F.filter(of, lambda term: F.xxhash64(term, i).bitwiseAND(mask) == 0)
+    def halved(of: Column, series: int) -> Column:
+        """Hashes of ever sparser subsets: each drops the terms whose next random bit is set."""
 
-    hashes = F.transform(used, lambda of: F.transform(
-        F.sequence(F.lit(0), F.lit(DENSITIES * SUBSETS - 1)),
-        lambda i: F.transform(F.array(subset(of, i)), lambda kept: F.when(F.size(kept) > 0, F.xxhash64(kept)))[0]))
-    return F.get(hashes, 0)
+        def step(state: Column, bit: Column) -> Column:
+            kept = F.filter(state["terms"], lambda term: F.getbit(F.xxhash64(term, F.lit(series)), bit) == 0)
+            return F.get(F.transform(F.array(kept), lambda k: F.struct(
+                k.alias("terms"), F.concat(state["hashes"], F.array(F.when(F.size(k) > 0, F.xxhash64(k)))).alias("hashes"))), 0)
+
+        begin = F.struct(of.alias("terms"), F.array().cast("array<bigint>").alias("hashes"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(DENSITIES - 1)), begin, step, lambda state: state["hashes"])
+
+    return F.get(F.transform(used, lambda of: F.concat(F.array(F.xxhash64(of)), *(halved(of, series) for series in range(SUBSETS)))), 0)
 
 
 def likeness(one: Column, other: Column) -> Column:

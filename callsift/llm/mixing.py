@@ -122,5 +122,5 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, all columns kept."""
     copies = mix(docs).groupBy("doc_id").agg(F.first("copies").alias("copies")).where("copies > 0")
-    again = docs.join(copies, "doc_id")
+    again = docs.join(copies.hint("merge"), "doc_id")
     return again.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)

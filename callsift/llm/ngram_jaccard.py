@@ -238,22 +238,23 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: float = SIMILA
     (texts.mapInArrow(signatures(words, bands, rows), "doc_id long, grams_key binary, bands array<long>")
      .write.parquet(f"{folder}/signed"))
     signed = spark.read.parquet(f"{folder}/signed")
+    # All tables below grow with the documents, so those met by texts and bands are joined by sorting at every size.
     members = signed.select("doc_id", "grams_key")
     classes = members.groupBy("grams_key").agg(F.min("doc_id").alias("class_id"))
     # One row for each set and band, however many copies the set has.
-    banded = (signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    banded = (signed.join(classes.select(F.col("class_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
               .select(F.col("doc_id").alias("class_id"), F.explode("bands").alias("bucket")))
     mark = F.xxhash64("class_id")
     sizes = (banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(mark).alias("mark"), F.min("class_id").alias("least"))
              .where("n > 1"))
     kept = sizes.groupBy("n", "mark", "least").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-    banded.join(kept, "bucket").write.parquet(f"{folder}/buckets")
+    banded.join(kept.hint("merge"), "bucket").write.parquet(f"{folder}/buckets")
     inside = spark.read.parquet(f"{folder}/buckets")
     candidates = inside.groupBy("class_id").agg(F.collect_list(F.struct("bucket", "n")).alias("inside"))
     # A bucket's blocks meet in pairs: block b is the left side of (b, j) and the right side of (i, b).
     blocks = F.ceil(F.col("b.n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("class_id"), blocks).cast("int")
-    placed = (candidates.join(texts.withColumnRenamed("doc_id", "class_id"), "class_id")
+    placed = (candidates.hint("merge").join(texts.withColumnRenamed("doc_id", "class_id"), "class_id")
               .withColumn("buckets", F.col("inside.bucket")).withColumn("b", F.explode("inside"))
               .select("class_id", "text", "buckets", F.col("b.bucket").alias("bucket"), block.alias("own"),
                       F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -276,4 +277,4 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each class of similar texts, all columns kept."""
-    return docs.join(join_similar(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(join_similar(docs).where("doc_id = class_id").select("doc_id").hint("merge"), "doc_id", "left_semi")

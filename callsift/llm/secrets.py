@@ -66,7 +66,7 @@ def scan(docs: DataFrame, ledger: str, version: int = RULES_VERSION) -> DataFram
         unseen = unseen.join(seen.select("blob"), "blob", "left_anti")
     except AnalysisException:
         pass  # A new ledger holds nothing yet.
-    contents = (docs.select("doc_id", text.alias("text")).join(unseen.withColumnRenamed("blob", "wanted"), "doc_id")
+    contents = (docs.select("doc_id", text.alias("text")).join(unseen.withColumnRenamed("blob", "wanted").hint("merge"), "doc_id")
                 .where(F.sha2(F.col("text").cast("binary"), 256) == F.col("wanted")))
     (contents.select(F.col("wanted").alias("blob"), F.lit(version).alias("rules"), find_secrets(F.col("text")).alias("findings"))
      .write.mode("append").parquet(entries))
@@ -104,5 +104,5 @@ def redact(text: Column, findings: Column, mask: str = "[secret]") -> Column:
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, their secrets masked."""
     found = scan(docs, fresh_output_dir(spark, "secret-ledger")).where("findings is not null").select("doc_id", "findings")
-    masked = docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left").withColumn("text", redact(F.col("text"), F.col("findings")))
+    masked = docs.join(found.dropDuplicates(["doc_id"]).hint("merge"), "doc_id", "left").withColumn("text", redact(F.col("text"), F.col("findings")))
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)

@@ -74,6 +74,7 @@ class SpellingModels:
             longer = set(found)
         self.alphabet = len(longer) + 1
         self._words: dict[str, float] = {}
+        self._ratios: dict[str, float] = {}
 
     def _backoff(self, run: str) -> float:
         if not run:
@@ -84,20 +85,28 @@ class SpellingModels:
             return shorter
         return (max(self.shared.get(run, 0) - DISCOUNT, 0) + DISCOUNT * kinds * shorter) / seen
 
+    def _ratio(self, run: str) -> float:
+        """Toxic minus ordinary log-likelihood of a run's last character."""
+        seen = self.contexts.get(run[:-1])
+        if not seen:
+            return 0.0
+        backoff, chance = self._backoff(run[1:]), [0.0, 0.0]
+        for side, count in enumerate(self.runs.get(run, (0, 0))):
+            chance[side] = (max(count - DISCOUNT, 0) + DISCOUNT * seen[2 + side] * backoff) / seen[side] \
+                if seen[side] else backoff
+        return math.log(chance[0] / chance[1])
+
     def word_evidence(self, word: str) -> float:
         """Toxic minus ordinary log-likelihood for each character of the word."""
-        total, long = 0.0, 0
+        known, total = self._ratios, 0.0
+        if len(known) > MAX_WORDS:
+            known.clear()
         for run in runs(word):
-            long += 1
-            seen = self.contexts.get(run[:-1])
-            if not seen:
-                continue
-            backoff, chance = self._backoff(run[1:]), [0.0, 0.0]
-            for side, count in enumerate(self.runs.get(run, (0, 0))):
-                chance[side] = (max(count - DISCOUNT, 0) + DISCOUNT * seen[2 + side] * backoff) / seen[side] \
-                    if seen[side] else backoff
-            total += math.log(chance[0] / chance[1])
-        return total / long
+            ratio = known.get(run)
+            if ratio is None:
+                ratio = known[run] = self._ratio(run)
+            total += ratio
+        return total / (len(word) + 1)
 
     def evidence(self, text: str | None) -> float:
         """Of the most toxic word; 0 for a text without words."""
@@ -167,9 +176,12 @@ def is_held_out() -> F.Column:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out third, as (text, toxic)."""
+    """Labelled documents outside the held-out third, as (text, toxic).
+
+    Labels grow with the corpus, so they are joined by sorting at every size.
+    """
     return (docs.select("doc_id", "text").where(~is_held_out())
-            .join(labels.select("doc_id", "toxic").where(~is_held_out() & F.col("toxic").isNotNull()), "doc_id")
+            .join(labels.select("doc_id", "toxic").where(~is_held_out() & F.col("toxic").isNotNull()).hint("merge"), "doc_id")
             .select("text", "toxic"))
 
 
