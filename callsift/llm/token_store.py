@@ -115,10 +115,11 @@ def write_token_table(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document; ids are little-endian unsigned 32-bit integers."""
     table = spark.read.schema(SEGMENTS).parquet(path)
-    # Each writing task numbered its own ids from 0; one row a task says where it starts in the whole.
+    # Each writing task numbered its own ids from 0; one row a task says where it starts in the whole.  Writes have
+    # thousands of tasks at most, so their rows go to every reader and the ids stay where they are.
     tasks = table.groupBy("part_first").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part_first")) - F.col("n")
-    placed = table.join(tasks.select("part_first", before.alias("part_start")), "part_first")
+    placed = table.join(F.broadcast(tasks.select("part_first", before.alias("part_start"))), "part_first")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
