@@ -55,10 +55,11 @@ def fingerprint(text: Column, bitmap: str) -> Column:
     A text without lexicon terms is told by all its terms, one without words
     by itself, so equal texts, empty ones included, have equal fingerprints.
     """
+    text = F.coalesce(text, F.lit(""))
     table = F.split(F.lit(bitmap), ",").cast("array<bigint>")
     known = lambda term: F.getbit(F.get(table, F.shiftright(slot(term), 6).cast("int")), (slot(term) % 64).cast("int")) == 1
     # Each step is an array's only element, so that the next one reads it without computing it anew.
-    every = F.array(terms(F.coalesce(text, F.lit(""))))
+    every = F.array(terms(text))
     chosen = F.transform(every, lambda all_terms: F.struct(all_terms.alias("all"), F.filter(all_terms, known).alias("known")))
     used = F.transform(chosen, lambda c: F.array_sort(
         F.when(F.size(c["known"]) > 0, c["known"]).when(F.size(c["all"]) > 0, c["all"]).otherwise(F.array(F.xxhash64(text)))))
