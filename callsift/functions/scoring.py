@@ -13,6 +13,9 @@ SD_FLOOR = 1e-12
 MEAN_TOLERANCE = 1e-9
 # Score given to a value that differs from a constant statistic.
 Z_CAP = 1e6
+# Scores keep so many decimals: beyond them they depend on the order in which
+# a mean was summed, and a score of exactly 1 or 3 must not pass as more.
+Z_DECIMALS = 9
 # A feature strictly above this many deviations is a suspect.
 SUSPECT_Z = 3.0
 
@@ -22,7 +25,7 @@ def zscore(x: Column, mean: Column, sd: Column) -> Column:
     diff = F.abs(x - mean)
     return (F.when(mean.isNull() | sd.isNull(), F.lit(0.0))
             .when(sd < SD_FLOOR, F.when(diff <= MEAN_TOLERANCE, F.lit(0.0)).otherwise(F.lit(Z_CAP)))
-            .otherwise(diff / sd))
+            .otherwise(F.round(diff / sd, Z_DECIMALS)))
 
 
 def normal_quantile(p: float) -> float:

@@ -8,17 +8,18 @@ scanned once and no level is recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.prepare import CALL_ID, CONTEXT
+from callsift.session import fresh_output_dir
 
 SLOT_KEY = CALL_ID + CONTEXT + ["slot"]
 SLOT_KEY_FSET = SLOT_KEY + ["fset"]
 GRAM_SIZES = (1, 3)
-# Levels walked below a slot; deeper payloads raise an error instead of
-# being cut silently.
-MAX_DEPTH = 12
+# Levels that all payloads are walked in one pass; deeper ones are stored
+# and walked on in further passes.
+PASS_LEVELS = 8
 
 _SLOT_ARRAY = "array<struct<slot:string,value:variant>>"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -36,15 +37,15 @@ def compact_json_length(text: Column) -> Column:
 
     ``to_json`` of a variant already sorts keys, drops white space and
     writes decimals without trailing zeros; only doubles come out in
-    exponent form, so those tokens are re-measured in integer form when
-    integral.
+    exponent form or with a trailing .0, so those tokens are re-measured in
+    integer form when integral.
     """
     # Strings are matched as an unrolled loop, so long strings do not deepen the regex stack.
-    tokens = F.regexp_extract_all(text, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|(-?[0-9.]+E-?[0-9]+)'), F.lit(1))
+    tokens = F.regexp_extract_all(text, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|(-?[0-9.]+E-?[0-9]+|-?[0-9]+\.0(?![0-9]))'), F.lit(1))
     exp_tokens = F.filter(tokens, lambda t: t != "")
     fix = F.aggregate(exp_tokens, F.lit(0),
                       lambda acc, t: acc + _canonical_number_length(t) - F.length(t))
-    return F.length(text) + F.when(text.rlike("[0-9]E"), fix).otherwise(F.lit(0))
+    return F.length(text) + F.when(text.rlike(r"[0-9]E|\.0"), fix).otherwise(F.lit(0))
 
 
 def shape_of(text: Column) -> Column:
@@ -106,16 +107,10 @@ def _escape_key(key: Column) -> Column:
                      F.lit("/"), F.lit("%2F"))
 
 
-def flatten_payloads(slots: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One row per non-null string, number or boolean leaf of every slot.
-
-    path joins the slot, escaped object keys and array indexes with '_';
-    agg_path is the same without array indexes.
-    """
-    spark = SparkSession.getActiveSession()
-    level = slots.select(*SLOT_KEY, F.col("slot").alias("path"), F.col("slot").alias("agg_path"),
-                         F.col("value").alias("node"))
-    for _ in range(max_depth):
+def _descend(level: DataFrame, levels: int) -> DataFrame:
+    """Replace nested nodes by their children, so many levels down; leaves pass through."""
+    spark = level.sparkSession
+    for _ in range(levels):
         child = spark.tvf.variant_explode_outer(F.col("node").outer())
         nxt = level.lateralJoin(child.select(F.col("pos").alias("_pos"), F.col("key").alias("_key"),
                                              F.col("value").alias("_value")))
@@ -130,19 +125,46 @@ def flatten_payloads(slots: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
              .otherwise(F.concat_ws("_", "agg_path", _escape_key(F.col("_key")))).alias("agg_path"),
             F.when(is_leaf, F.col("node")).otherwise(F.col("_value")).alias("node"),
         )
+    return level
+
+
+def _leaves(level: DataFrame) -> DataFrame:
     kind_text = F.schema_of_variant("node")
-    text = F.to_json("node")
-    deeper = text.rlike(r"^[\[{]") & ~text.isin("{}", "[]")
-    kind = (F.when(deeper, F.raise_error(F.lit(f"payload nested deeper than {max_depth} levels")))
-            .when(kind_text == "STRING", "string").when(kind_text == "BOOLEAN", "boolean")
+    kind = (F.when(kind_text == "STRING", "string").when(kind_text == "BOOLEAN", "boolean")
             .when(kind_text.rlike(_NUMERIC_TYPES), "number"))
-    leaves = level.withColumn("kind", kind).filter(F.col("kind").isNotNull())
-    return leaves.select(
+    return level.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
         *SLOT_KEY, "path", "agg_path", "kind",
         F.when(F.col("kind") == "string", F.variant_get("node", "$", "string")).alias("str"),
         F.when(F.col("kind") == "number", F.variant_get("node", "$", "double")).alias("num"))
 
 
+def flatten_payloads(slots: DataFrame) -> DataFrame:
+    """One row per non-null string, number or boolean leaf of every slot, at any depth.
+
+    path joins the slot, escaped object keys and array indexes with '_';
+    agg_path is the same without array indexes.  Slots nested deeper than
+    one pass reaches are walked apart from the others, pass by pass, so that
+    a single deep message does not lengthen the plan for all.
+    """
+    spark = slots.sparkSession
+    start = slots.select(*SLOT_KEY, F.col("slot").alias("path"), F.col("slot").alias("agg_path"),
+                         F.col("value").alias("node"))
+    deep = nesting_depth(F.col("node")) > PASS_LEVELS
+    folder = fresh_output_dir(spark, "deep-payloads")
+    start.filter(deep).write.parquet(f"{folder}/0")
+    rest, step = spark.read.parquet(f"{folder}/0"), 0
+    if not rest.head(1):
+        return _leaves(_descend(start, PASS_LEVELS))
+    found = _leaves(_descend(start.filter(~deep), PASS_LEVELS))
+    while rest.head(1):
+        step += 1
+        _descend(rest, PASS_LEVELS).write.parquet(f"{folder}/{step}")
+        walked = spark.read.parquet(f"{folder}/{step}")
+        found = found.unionByName(_leaves(walked))
+        rest = walked.filter(nesting_depth(F.col("node")) > 0)
+    return found
+
+
 def _grams_of(strings: Column, size: Column) -> Column:
     """Distinct grams of an array of non-empty strings."""
     per_string = F.transform(strings, lambda s: F.transform(F.sequence(F.lit(1), F.length(s)),

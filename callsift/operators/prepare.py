@@ -116,7 +116,7 @@ def select_scope(calls: DataFrame, scope: DataFrame) -> DataFrame:
     cls, simple = method_parts(F.col("method"))
     c = calls.withColumn("_class", cls).withColumn("_simple", simple) \
              .withColumn("_cx", F.coalesce(F.col("cx_id"), F.lit("1")))
-    cfg = scope.dropDuplicates(["swid", "cxid"]).select(
+    cfg = scope.select(
         F.col("swid").alias("_swid"), F.coalesce(F.col("cxid"), F.lit("1")).alias("_cfg_cx"),
         F.col("ignore").alias("_ignore"), F.col("apply").alias("_apply"))
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.operators.payload import char_grams, explode_slots, flatten_payloads, nesting_depth
+from callsift.operators.payload import char_grams, explode_slots, flatten_payloads
 from callsift.operators.prepare import label_requests, prepare_calls, profiled_calls
 from callsift.session import fresh_output_dir
 from callsift.sources.feature_records import ingest_feature_records
@@ -57,15 +57,12 @@ class MonitorInputs:
         read = spark.read.parquet
         calls.write.mode("overwrite").parquet(f"{folder}/calls")
         calls = read(f"{folder}/calls")
-        slots = explode_slots(calls).withColumn("depth", nesting_depth(F.col("value")))
-        slots.drop("value").write.mode("overwrite").parquet(f"{folder}/slots")
+        explode_slots(calls).drop("value").write.mode("overwrite").parquet(f"{folder}/slots")
         slots = read(f"{folder}/slots")
-        # Walk exactly as many levels as the deepest payload needs.
-        depth = slots.agg(F.max("depth")).first()[0] or 0
-        flatten_payloads(explode_slots(calls), max_depth=depth).write.mode("overwrite").parquet(f"{folder}/leaves")
+        flatten_payloads(explode_slots(calls)).write.mode("overwrite").parquet(f"{folder}/leaves")
         leaves = read(f"{folder}/leaves")
         char_grams(leaves).write.mode("overwrite").parquet(f"{folder}/grams")
-        return cls(calls, slots.drop("depth"), leaves, read(f"{folder}/grams"))
+        return cls(calls, slots, leaves, read(f"{folder}/grams"))
 
     @classmethod
     def materialize(cls, spark: SparkSession, tables_dir: str, folder: str | None = None) -> "MonitorInputs":

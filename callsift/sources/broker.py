@@ -34,3 +34,15 @@ def write_topics(df: DataFrame, path: str, topic: Column, key: Column,
     (df.select(topic.alias("topic"), key.alias("key"),
                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
        .write.mode(mode).partitionBy("topic").parquet(path))
+
+
+def parse_whole_json(text: Column) -> Column:
+    """The text as VARIANT; null unless all of it is one JSON value.
+
+    The parser stops after the first complete value.  Inside an array any
+    second value or stray text shows, except after a bracket that closes the
+    array early, which in turn cannot close an object.
+    """
+    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$", "map<string,variant>")
+    return F.when((F.size(in_array) == 1) & (F.size(in_object) == 1), F.try_parse_json(text))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.sources.broker import drop_redeliveries
+from callsift.sources.broker import drop_redeliveries, parse_whole_json
 
 RECORD_COLUMNS = [
     "topic", "partition_id", "msg_offset", "tag", "label", "sw_id", "cx_id",
@@ -21,7 +21,7 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _parse(raw: DataFrame) -> DataFrame:
-    records = drop_redeliveries(raw).withColumn("doc", F.try_parse_json("msg_value"))
+    records = drop_redeliveries(raw).withColumn("doc", parse_whole_json(F.col("msg_value")))
     d = F.col("doc")
     fields = F.try_variant_get(d, "$.record", "map<string,variant>")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callsift.sources.broker import MESSAGE_ID, drop_redeliveries
+from callsift.sources.broker import MESSAGE_ID, drop_redeliveries, parse_whole_json
 
 CALL_COLUMNS = [
     "topic", "partition_id", "msg_offset", "sw_id", "cx_id", "call_stack_id",
@@ -80,20 +80,15 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     ``verdict`` is null for a usable call, a reject reason, or 'unparsed'
     when the JVM parser refused the text.
     """
-    doc = F.try_parse_json("msg_value")
-    records = drop_redeliveries(raw).withColumn("doc", doc)
+    records = drop_redeliveries(raw).withColumn("doc", parse_whole_json(F.col("msg_value")))
     d = F.col("doc")
     fields_ok = (
         F.coalesce(_field_type(d, "swid") == "STRING", F.lit(False))
         & F.coalesce(_field_type(d, "fullyQualifiedMethodName") == "STRING", F.lit(False))
         & F.try_variant_get(d, "$.params", "array<variant>").isNotNull()
     )
-    text = F.col("msg_value")
-    # The JVM parser stops after the first complete value; text after it means the message is not JSON.
-    trailing = ((text.rlike(r"^[ \t\r\n]*\{") & ~text.rlike(r"\}[ \t\r\n]*$"))
-                | (text.rlike(r"^[ \t\r\n]*\[") & ~text.rlike(r"\][ \t\r\n]*$")))
     verdict = (F.when(F.col("msg_value").isNull(), "null")
-               .when(d.isNull() | trailing, "unparsed")
+               .when(d.isNull(), "unparsed")
                .when(~F.col("msg_value").rlike(_OBJECT_START), "not_object")
                .when(~fields_ok, "missing_field"))
     return records.withColumn("verdict", verdict)

@@ -102,3 +102,11 @@ def test_stored_fit_gives_the_same_records(spark, tmp_path):
     for key in a:
         assert a[key][0] == pytest.approx(b[key][0], abs=1e-9)
         assert a[key][1] == b[key][1]
+
+
+def test_a_deviation_of_exactly_one_does_not_count_as_more(spark):
+    from builders import call_inputs
+    from callsift.operators.features import string_length_variation
+    m = call_inputs(spark, [{"s": "x" * n} for n in (8, 8, 9, 9)])
+    profile = FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
+    assert {r.z for r in string_length_variation(m.slots, m.leaves, profile).collect()} == {0.5}

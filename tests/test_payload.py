@@ -67,3 +67,25 @@ def test_observations_are_a_set(spark):
         kinds.setdefault(r.kind, []).append((r.path, r.gram, r.value))
     assert sorted(kinds["agg_path"]) == [("p0_items_q", None, None), ("p0_items_s", None, None), ("p0_t", None, None)]
     assert sorted(kinds["string_length"]) == [("p0_items_s", None, 1.0), ("p0_items_s", None, 2.0), ("p0_t", None, 2.0)]
+
+
+def test_any_depth_is_walked(spark):
+    nested = "deep"
+    for i in range(40):
+        nested = [nested] if i % 2 else {"k": nested}
+    m = call_inputs(spark, [nested, {"a": 1}])
+    paths = {r.path: r.agg_path for r in m.leaves.collect()}
+    assert paths["p0_a"] == "p0_a"
+    (deep,) = [p for p in paths if p != "p0_a"]
+    assert deep == "p0" + "_0_k" * 20 and paths[deep] == "p0" + "_k" * 20
+
+
+def test_integral_doubles_are_measured_as_integers(spark):
+    from builders import message, raw_log
+    from callsift.operators.payload import explode_slots
+    from callsift.operators.prepare import profiled_calls
+    from callsift.sources.invocations import ingest_invocations
+    texts = ["1e2", "1.5e3", "[1e2]", "10.05"]
+    raw = raw_log(spark, [message(["HERE"]).replace('"HERE"', t) for t in texts])
+    slots = explode_slots(profiled_calls(ingest_invocations(raw)))
+    assert [r.whole_len for r in slots.orderBy("msg_offset").collect()] == [3, 4, 5, 5]
