@@ -120,7 +120,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents as often as the mix takes them, all columns kept."""
-    copies = mix(docs).groupBy("doc_id").agg(F.first("copies").alias("copies")).where("copies > 0")
-    again = docs.join(copies.hint("merge"), "doc_id")
-    return again.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The documents as often as the mix takes them, all columns kept.
+
+    Null ids and sources count as values of their own; rows that repeat both
+    are taken equally often.
+    """
+    taken = mix(docs).where("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").cast("int").alias("copies"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
+    again = docs.select(F.struct("*").alias("doc")).join(taken.hint("merge"), same)
+    return again.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")

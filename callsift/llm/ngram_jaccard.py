@@ -230,7 +230,8 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: float = SIMILA
     ``n_links`` how many different n-gram sets are similar to the document's
     own.  A document without copies or partners is its own class.  Null texts
     count as empty, and empty texts are copies of each other.  Rows that
-    repeat a doc_id with one text come out once.
+    repeat a doc_id with one text come out once.  A row without a doc_id
+    belongs to its text's class, which is null if no row of it has an id.
     """
     spark, folder = docs.sparkSession, fresh_output_dir(docs.sparkSession, "ngram-jaccard")
     bands, rows = choose_bands(similarity, recall, MOST_HASHES)
@@ -276,5 +277,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of similar texts, all columns kept."""
-    return docs.join(join_similar(docs).where("doc_id = class_id").select("doc_id").hint("merge"), "doc_id", "left_semi")
+    """The document with the smallest id of each class of similar texts, all columns kept.
+
+    Rows that repeat an id and a text come out once.  Documents without an id
+    all stay, as no class can name them.
+    """
+    chosen = join_similar(docs).where("doc_id = class_id").select("doc_id").hint("merge")
+    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))

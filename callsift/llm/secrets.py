@@ -66,8 +66,9 @@ def scan(docs: DataFrame, ledger: str, version: int = RULES_VERSION) -> DataFram
         unseen = unseen.join(seen.select("blob"), "blob", "left_anti")
     except AnalysisException:
         pass  # A new ledger holds nothing yet.
-    contents = (docs.select("doc_id", text.alias("text")).join(unseen.withColumnRenamed("blob", "wanted").hint("merge"), "doc_id")
-                .where(F.sha2(F.col("text").cast("binary"), 256) == F.col("wanted")))
+    holders = unseen.select(F.col("doc_id").alias("holder"), F.col("blob").alias("wanted"))
+    contents = (docs.select("doc_id", text.alias("text"), F.sha2(text.cast("binary"), 256).alias("blob"))
+                .join(holders.hint("merge"), F.col("doc_id").eqNullSafe(F.col("holder")) & (F.col("blob") == F.col("wanted"))))
     (contents.select(F.col("wanted").alias("blob"), F.lit(version).alias("rules"), find_secrets(F.col("text")).alias("findings"))
      .write.mode("append").parquet(entries))
     known = spark.read.parquet(entries).where((F.col("rules") == version) & (F.size("findings") > 0))
@@ -102,7 +103,15 @@ def redact(text: Column, findings: Column, mask: str = "[secret]") -> Column:
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, their secrets masked."""
-    found = scan(docs, fresh_output_dir(spark, "secret-ledger")).where("findings is not null").select("doc_id", "findings")
-    masked = docs.join(found.dropDuplicates(["doc_id"]).hint("merge"), "doc_id", "left").withColumn("text", redact(F.col("text"), F.col("findings")))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """All documents, their secrets masked and ``n_chars``, where there is one, counted anew.
+
+    Each row is masked by what its own text holds, also where rows repeat a
+    doc_id or lack one.  Null texts stay null.
+    """
+    found = scan(docs, fresh_output_dir(spark, "secret-ledger")).where("findings is not null").dropDuplicates(["doc_id", "blob"])
+    blob = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    rows = docs.select(F.struct("*").alias("doc"), blob.alias("content"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("content") == F.col("blob"))
+    masked = rows.join(found.hint("merge"), same, "left").select("doc", redact(F.col("doc.text"), F.col("findings")).alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.char_length("masked").cast("long")}
+    return masked.select(*(changed.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns))
