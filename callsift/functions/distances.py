@@ -55,8 +55,11 @@ def neighbour_cut(d: np.ndarray, weights: np.ndarray, k: int, ties: str, with_co
     there are, so a caller can tell a full k-neighbourhood from a short one.
     """
     d = np.where(d > 0, d, np.inf)
-    order = np.argsort(d, axis=1, kind="stable")
-    s = np.take_along_axis(d, order, axis=1)
+    if ties == "points":
+        order = np.argsort(d, axis=1, kind="stable")
+        s = np.take_along_axis(d, order, axis=1)
+    else:
+        s = np.sort(d, axis=1)
     finite = np.isfinite(s)
     new = np.ones_like(s, dtype=bool)
     new[:, 1:] = s[:, 1:] != s[:, :-1]

@@ -111,7 +111,12 @@ def _block_pair_kernel(group_cols, k, metric, ties):
             if len(qi) == 0 or len(ci) == 0:
                 continue
             d = pairwise(x[qi], x[ci], metric)
-            cut = np.minimum(neighbour_cut(d, w[ci], k, ties), bound[qi])
+            # The bound from a point's own block is its cut there, and close to it in other blocks;
+            # only points without one need their distances sorted.
+            cut = bound[qi]
+            unbounded = np.isinf(cut)
+            if bi != bj and unbounded.any():
+                cut[unbounded] = neighbour_cut(d[unbounded], w[ci], k, ties)
             rows, cols = np.nonzero((d > 0) & (d <= cut[:, None]))
             if len(rows) == 0:
                 continue
