@@ -161,17 +161,21 @@ def local_candidates(uniq: DataFrame, group_cols: list[str], k: int, metric: str
 
 
 def select_neighbourhoods(cands: DataFrame, group_cols: list[str], k: int, ties: str = "distinct") -> DataFrame:
-    """Exact k-neighbourhood from local candidates: (group, uid, nbr, w_nbr, dist, k_dist)."""
-    by_query = Window.partitionBy(*group_cols, "uid").orderBy("dist")
+    """Exact k-neighbourhood from local candidates: (group, uid, nbr, w_nbr, dist, k_dist).
+
+    A uid belongs to one group only, so edges are sorted and joined by it
+    alone, which compares numbers instead of the group's texts.
+    """
+    by_query = Window.partitionBy("uid").orderBy("dist")
     if ties == "distinct":
         kept = cands.withColumn("_r", F.dense_rank().over(by_query)).filter(F.col("_r") <= k).drop("_r")
     else:
         upto = by_query.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        at = Window.partitionBy(*group_cols, "uid", "dist")
+        at = Window.partitionBy("uid", "dist")
         kept = (cands.withColumn("_cum", F.sum("w_nbr").over(upto))
                 .withColumn("_tie", F.sum("w_nbr").over(at))
                 .filter(F.col("_cum") - F.col("_tie") < k).drop("_cum", "_tie"))
-    return kept.withColumn("k_dist", F.max("dist").over(Window.partitionBy(*group_cols, "uid")))
+    return kept.withColumn("k_dist", F.max("dist").over(Window.partitionBy("uid")))
 
 
 def neighbourhoods(uniq: DataFrame, group_cols: list[str], k: int, metric: str = "euclid",
@@ -180,26 +184,24 @@ def neighbourhoods(uniq: DataFrame, group_cols: list[str], k: int, metric: str =
     return select_neighbourhoods(local_candidates(uniq, group_cols, k, metric, ties, size), group_cols, k, ties)
 
 
-def reachability(edges: DataFrame, group_cols: list[str]) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """lrd per unique point: weight of N(p) over its summed reachability distances."""
-    kd = edges.select(*group_cols, F.col("uid").alias("nbr"), F.col("k_dist").alias("_kd_nbr")).distinct()
+    kd = edges.select(F.col("uid").alias("nbr"), F.col("k_dist").alias("_kd_nbr")).distinct()
     # Neighbour edges grow as n * k and compress well, so a small shuffle size says little about
     # their size in memory: these joins stay sort-merge joins.
-    j = edges.hint("merge").join(kd, group_cols + ["nbr"])
+    j = edges.hint("merge").join(kd, "nbr")
     reach = F.greatest(F.col("dist"), F.col("_kd_nbr"))
-    return j.groupBy(*group_cols, "uid").agg(
-        (F.sum("w_nbr") / F.sum(F.col("w_nbr") * reach)).alias("lrd"))
+    return j.groupBy("uid").agg((F.sum("w_nbr") / F.sum(F.col("w_nbr") * reach)).alias("lrd"))
 
 
 def lof_from_edges(uniq: DataFrame, edges: DataFrame, group_cols: list[str]) -> DataFrame:
     """LOF per unique point: mean neighbour lrd over own lrd; 1 without neighbours."""
-    lrd = reachability(edges, group_cols)
-    nbr_lrd = lrd.select(*group_cols, F.col("uid").alias("nbr"), F.col("lrd").alias("_lrd_nbr"))
-    mean_nbr = (edges.hint("merge").join(nbr_lrd, group_cols + ["nbr"])
-                .groupBy(*group_cols, "uid")
+    edges = edges.select("uid", "nbr", "w_nbr", "dist", "k_dist")
+    lrd = reachability(edges)
+    nbr_lrd = lrd.select(F.col("uid").alias("nbr"), F.col("lrd").alias("_lrd_nbr"))
+    mean_nbr = (edges.hint("merge").join(nbr_lrd, "nbr").groupBy("uid")
                 .agg((F.sum(F.col("w_nbr") * F.col("_lrd_nbr")) / F.sum("w_nbr")).alias("_mean_nbr")))
-    scored = uniq.select(*group_cols, "uid").join(lrd, group_cols + ["uid"], "left") \
-                 .join(mean_nbr, group_cols + ["uid"], "left")
+    scored = uniq.select(*group_cols, "uid").join(lrd, "uid", "left").join(mean_nbr, "uid", "left")
     lof = F.when(F.col("lrd").isNull(), F.lit(1.0)).otherwise(F.col("_mean_nbr") / F.col("lrd"))
     return scored.select(*group_cols, "uid", "lrd", lof.alias("lof"))
 
