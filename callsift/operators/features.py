@@ -161,14 +161,6 @@ def fit_and_store(calls: DataFrame, slots: DataFrame, leaves: DataFrame, grams:
     return Profile(counts, spark.read.parquet(f"{folder}/moments"), rarest)
 
 
-def stored_profile(profile: Profile, folder: str) -> Profile:
-    """Write a fitted profile once and read it back, so lookups do not refit it."""
-    spark = profile.counts.sparkSession
-    profile.counts.write.mode("overwrite").parquet(f"{folder}/counts")
-    profile.moments.write.mode("overwrite").parquet(f"{folder}/moments")
-    return Profile(spark.read.parquet(f"{folder}/counts"), spark.read.parquet(f"{folder}/moments"))
-
-
 def _arg_index(slot: Column) -> Column:
     return F.substring(slot, 2, 10)
 

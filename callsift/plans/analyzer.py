@@ -9,9 +9,10 @@ from callsift.operators import buffer as B
 from callsift.operators import evaluate as E
 from callsift.operators import lof as L
 from callsift.operators.prepare import CONTEXT
-from callsift.plans.common import FRC_ID, feature_record_table
+from callsift.plans.common import FRC_ID, feature_record_table, stored_feature_records
 from callsift.session import fresh_output_dir, materialize
 from callsift.sources.broker import topic_name, write_topics
+from callsift.sources.feature_records import RECORD_COLUMNS
 
 # Settings of the analyzer: neighbourhood size and expected outlier ratio.
 ANALYZER_K = 400
@@ -69,7 +70,7 @@ def run_analyzer(spark: SparkSession, tables_dir: str, out_dir: str, k: int = AN
                  ratio: float = ANALYZER_RATIO) -> DataFrame:
     """Score every context of the feature records and publish outliers to OTL/<sw>_<cx>_<stack>."""
     _, out = score_and_select(feature_record_table(spark, tables_dir), k, ratio)
-    out.write.mode("overwrite").parquet(f"{out_dir}/outliers")
+    out.write.parquet(f"{out_dir}/outliers")
     written = spark.read.parquet(f"{out_dir}/outliers")
     write_topics(written, f"{out_dir}/otl_topics", topic_name("OTL", *[F.col(c) for c in CONTEXT]), F.lit("0"))
     return written
@@ -88,40 +89,39 @@ def frc_r_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
                                F.col("label") == "Malicious")
 
 
-def _buffer(spark: SparkSession, tables_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+def _buffer(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Buffer and last seqs, stored apart from each other."""
-    records = feature_record_table(spark, tables_dir)
+    spark = records.sparkSession
     numbered = B.number_arrivals(records)
     last = B.last_seqs(numbered)
-    last.write.mode("overwrite").parquet(f"{folder}/last_seq")
+    last.write.parquet(f"{folder}/last_seq")
     last = spark.read.parquet(f"{folder}/last_seq")
-    B.trim_buffer(numbered, last).select(*B.BUFFER_COLUMNS).write.mode("overwrite").parquet(f"{folder}/buffer")
+    B.trim_buffer(numbered, last).select(*B.BUFFER_COLUMNS).write.parquet(f"{folder}/buffer")
     return spark.read.parquet(f"{folder}/buffer"), last
 
 
 def buffer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    buf, _ = _buffer(spark, tables_dir, fresh_output_dir(spark, "buffer"))
+    buf, _ = _buffer(feature_record_table(spark, tables_dir), fresh_output_dir(spark, "buffer"))
     return buf
 
 
 def ready_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    buf, last = _buffer(spark, tables_dir, fresh_output_dir(spark, "buffer"))
+    buf, last = _buffer(feature_record_table(spark, tables_dir), fresh_output_dir(spark, "buffer"))
     return B.ready_contexts(buf, last)
 
 
 def evict_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    buf, _ = _buffer(spark, tables_dir, fresh_output_dir(spark, "buffer"))
-    return B.evict_outliers(buf, select_outliers(spark, tables_dir)).select(*B.BUFFER_COLUMNS)
+    records = feature_record_table(spark, tables_dir)
+    buf, _ = _buffer(records, fresh_output_dir(spark, "buffer"))
+    _, outliers = score_and_select(records, DEFAULT_K, ANALYZER_RATIO)
+    return B.evict_outliers(buf, outliers).select(*B.BUFFER_COLUMNS)
 
 
 def ingest_feature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed feature records: one row per distinct usable broker record."""
-    from callsift.sources.feature_records import RECORD_COLUMNS
+    """Write typed feature records and their quarantine; returns the records, one row per distinct usable message."""
     return feature_record_table(spark, tables_dir).select(*RECORD_COLUMNS)
 
 
 def feature_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined feature-record messages with their reason, so none is dropped silently."""
-    from callsift.sources.feature_records import feature_record_rejects as rejects
-    from callsift.sources.tables import read_table
-    return rejects(read_table(spark, tables_dir, "frc_log"))
+    return stored_feature_records(spark, tables_dir)[1]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from callsift.operators.payload import char_grams, explode_slots, flatten_payloads
 from callsift.operators.prepare import label_requests, prepare_calls, profiled_calls
 from callsift.session import fresh_output_dir
-from callsift.sources.feature_records import ingest_feature_records
-from callsift.sources.invocations import ingest_invocations
+from callsift.sources.feature_records import store_feature_records
+from callsift.sources.invocations import ingest_invocations, store_invocations
 from callsift.sources.tables import read_table
 
 FRC_ID = ["topic", "msg_offset"]
@@ -29,12 +29,22 @@ def typed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_invocations(read_table(spark, tables_dir, "inv_log"))
 
 
+def stored_calls(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed calls and quarantine, written once; for jobs that read the calls several times or keep the rejects."""
+    return store_invocations(read_table(spark, tables_dir, "inv_log"), fresh_output_dir(spark, "invocations"))
+
+
 def contexted_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_calls(typed_calls(spark, tables_dir))
 
 
+def stored_feature_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed feature records and quarantine, written once."""
+    return store_feature_records(read_table(spark, tables_dir, "frc_log"), fresh_output_dir(spark, "feature-records"))
+
+
 def feature_record_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_feature_records(read_table(spark, tables_dir, "frc_log"))
+    return stored_feature_records(spark, tables_dir)[0]
 
 
 @dataclass
@@ -77,5 +87,8 @@ def labelled_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lazy_inputs(spark: SparkSession, tables_dir: str) -> MonitorInputs:
     """Unmaterialized inputs, for queries that use one intermediate table."""
-    calls = profiled_calls(typed_calls(spark, tables_dir)).withColumn("label", F.lit(None).cast("string"))
-    return MonitorInputs.lazy(calls)
+    return inputs_of(typed_calls(spark, tables_dir))
+
+
+def inputs_of(calls: DataFrame) -> MonitorInputs:
+    return MonitorInputs.lazy(profiled_calls(calls).withColumn("label", F.lit(None).cast("string")))

@@ -9,7 +9,7 @@ from callsift.operators import features as FE
 from callsift.operators import payload as PL
 from callsift.operators import prepare as PR
 from callsift.operators import profile as P
-from callsift.plans.common import MonitorInputs, contexted_calls, labelled_calls, lazy_inputs, typed_calls
+from callsift.plans.common import MonitorInputs, contexted_calls, labelled_calls, lazy_inputs, stored_calls, typed_calls
 from callsift.session import fresh_output_dir
 from callsift.sources import invocations as INV
 from callsift.sources.broker import topic_name, write_topics
@@ -22,13 +22,13 @@ MERGE_SPLIT_MS = 1773619200000
 
 
 def ingest_invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, validated invocation table (one row per distinct broker record)."""
-    return typed_calls(spark, tables_dir).select(*INV.CALL_COLUMNS)
+    """Write the typed call table and its quarantine; returns the calls, one row per distinct broker record."""
+    return stored_calls(spark, tables_dir)[0].select(*INV.CALL_COLUMNS)
 
 
 def invocation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined invocation records with the first reason that applies."""
-    return INV.invocation_rejects(read_table(spark, tables_dir, "inv_log")).select(*INV.REJECT_COLUMNS)
+    """Write the typed call table and its quarantine; returns the quarantine, with the first reason that applies."""
+    return stored_calls(spark, tables_dir)[1].select(*INV.REJECT_COLUMNS)
 
 
 def route_invocations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -215,8 +215,7 @@ def run_monitor(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     FRC/<sw>_<cx>_<stack>; returns the feature records as written.
     """
     raw = read_table(spark, tables_dir, "inv_log")
-    calls, rejects = INV.split_invocations(raw)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    calls, _ = INV.store_invocations(raw, f"{out_dir}/ingested")
     profiled = PR.label_requests(PR.profiled_calls(calls), read_table(spark, tables_dir, "requests"))
     m = MonitorInputs.from_calls(spark, profiled, f"{out_dir}/inputs")
     prof = FE.fit_and_store(m.calls, m.slots, m.leaves, m.grams, f"{out_dir}/fit")
@@ -224,7 +223,7 @@ def run_monitor(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     store.save(1, prof.counts, prof.moments)
     counts, moments = store.load(1)
     records = FE.feature_records(m.calls, m.slots, m.leaves, m.grams, FE.Profile(counts, moments, prof.rarest))
-    records.write.mode("overwrite").parquet(f"{out_dir}/feature_records")
+    records.write.parquet(f"{out_dir}/feature_records")
     written = spark.read.parquet(f"{out_dir}/feature_records")
     write_topics(written, f"{out_dir}/frc_topics", topic_name("FRC", F.col("sw_id"), F.col("cx_id"), F.col("call_stack_id")),
                  F.lit("0"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators import profile as P
 from callsift.operators import response as R
-from callsift.plans.common import feature_record_table, lazy_inputs
+from callsift.plans.common import MonitorInputs, feature_record_table, inputs_of, stored_calls
 from callsift.session import fresh_output_dir
 from callsift.sources import alarms as A
 from callsift.sources.tables import read_table
@@ -25,19 +25,23 @@ def outlier_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.explain_outliers(feature_record_table(spark, tables_dir), SUSPECT_HEAD)
 
 
-def build_signatures(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_signatures(spark: SparkSession, tables_dir: str, calls: MonitorInputs, out_dir: str) -> DataFrame:
     """Signatures per method and call stack; also written as one document per method."""
-    out_dir = out_dir or fresh_output_dir(spark, "signatures")
-    lz = lazy_inputs(spark, tables_dir)
-    moments = P.learn_moments(lz.leaves, lz.slots)
+    moments = P.learn_moments(calls.leaves, calls.slots)
     sig = R.build_signatures(outlier_suspects(spark, tables_dir), moments)
-    sig.write.mode("overwrite").parquet(f"{out_dir}/signatures")
+    sig.write.parquet(f"{out_dir}/signatures")
     sig = spark.read.parquet(f"{out_dir}/signatures")
-    R.signature_documents(sig).write.mode("overwrite").json(f"{out_dir}/documents")
+    R.signature_documents(sig).write.json(f"{out_dir}/documents")
     return sig
 
 
+def build_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = inputs_of(stored_calls(spark, tables_dir)[0])
+    return learn_signatures(spark, tables_dir, calls, fresh_output_dir(spark, "signatures"))
+
+
 def screen_invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sig = build_signatures(spark, tables_dir)
-    lz = lazy_inputs(spark, tables_dir)
-    return R.screen_invocations(lz.calls, lz.leaves, sig)
+    """Calls that deviate on a path which a signature of their method and call stack names."""
+    calls = inputs_of(stored_calls(spark, tables_dir)[0])
+    signatures = learn_signatures(spark, tables_dir, calls, fresh_output_dir(spark, "signatures"))
+    return R.screen_invocations(calls.calls, calls.leaves, signatures)

@@ -6,6 +6,8 @@ redelivered record is an identical copy, so one copy per id is kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def topic_name(prefix: str, *parts: Column) -> Column:
 
 
 def write_topics(df: DataFrame, path: str, topic: Column, key: Column,
-                 mode: str = "overwrite") -> None:
+                 mode: str = "error") -> None:
     """Publish rows as (topic, key, value) messages laid out by topic.
 
     The value is the row as a JSON object.  The file layout is one folder
@@ -36,6 +38,17 @@ def write_topics(df: DataFrame, path: str, topic: Column, key: Column,
        .write.mode(mode).partitionBy("topic").parquet(path))
 
 
+def write_ingested(parsed: DataFrame, typed: Callable[[DataFrame], DataFrame], rejected: Callable[[DataFrame], DataFrame],
+                   folder: str, mode: str = "error") -> tuple[DataFrame, DataFrame]:
+    """Write the typed records and the quarantine of a log that is parsed once; returns both as written."""
+    read = parsed.sparkSession.read.parquet
+    parsed.write.mode(mode).parquet(f"{folder}/parsed")
+    stored = read(f"{folder}/parsed")
+    typed(stored).write.mode(mode).parquet(f"{folder}/records")
+    rejected(stored).write.mode(mode).parquet(f"{folder}/quarantine")
+    return read(f"{folder}/records"), read(f"{folder}/quarantine")
+
+
 def parse_whole_json(text: Column) -> Column:
     """The text as VARIANT; null unless all of it is one JSON value.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.sources.broker import drop_redeliveries, parse_whole_json
+from callsift.sources.broker import drop_redeliveries, parse_whole_json, write_ingested
 
 RECORD_COLUMNS = [
     "topic", "partition_id", "msg_offset", "tag", "label", "sw_id", "cx_id",
@@ -61,16 +61,17 @@ def ingest_feature_records(raw: DataFrame) -> DataFrame:
     return _typed(_parse(raw))
 
 
-def feature_record_rejects(raw: DataFrame) -> DataFrame:
-    parsed = _parse(raw)
+def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("verdict").isNotNull()).select(
         "topic", "partition_id", "msg_offset", "msg_value", "broker_ts",
         F.col("verdict").alias("reason"))
 
 
-def split_feature_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = _parse(raw)
-    rejects = parsed.filter(F.col("verdict").isNotNull()).select(
-        "topic", "partition_id", "msg_offset", "msg_value", "broker_ts",
-        F.col("verdict").alias("reason"))
-    return _typed(parsed), rejects
+def feature_record_rejects(raw: DataFrame) -> DataFrame:
+    """Quarantine: one row per distinct unusable message, with its reason."""
+    return _rejected(_parse(raw))
+
+
+def store_feature_records(raw: DataFrame, folder: str, mode: str = "error") -> tuple[DataFrame, DataFrame]:
+    """Write the typed records and the quarantine under ``folder``; returns both as written."""
+    return write_ingested(_parse(raw), _typed, _rejected, folder, mode)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callsift.sources.broker import MESSAGE_ID, drop_redeliveries, parse_whole_json
+from callsift.sources.broker import drop_redeliveries, parse_whole_json, write_ingested
 
 CALL_COLUMNS = [
     "topic", "partition_id", "msg_offset", "sw_id", "cx_id", "call_stack_id",
@@ -134,6 +134,11 @@ def invocation_rejects(raw: DataFrame) -> DataFrame:
     return rejected_records(parse_messages(raw))
 
 
+def store_invocations(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the call table and the quarantine under ``folder``; returns both as written."""
+    return write_ingested(parse_messages(raw), typed_calls, rejected_records, folder)
+
+
 def split_invocations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both outputs over one parse, for jobs that write both."""
     parsed = parse_messages(raw)

@@ -5,7 +5,8 @@ stored last seq, append them to the buffer and trim it to a sliding count
 window, gate the contexts that gathered enough new records, score those
 by LOF, emit the outliers above each context's threshold and evict them
 from the buffer.  Buffer, last seqs and scored seqs are versioned apart
-from each other, so a replayed batch recomputes the same state.
+from each other, so a replayed batch recomputes the same state.  Unusable
+records of each batch stay in its quarantine.
 The result is a cycle log: per batch and context, what was buffered,
 whether it was scored and how many outliers it emitted.
 """
@@ -19,7 +20,7 @@ from callsift.operators import buffer as B
 from callsift.operators import lof as L
 from callsift.operators.prepare import CONTEXT
 from callsift.session import fresh_output_dir
-from callsift.sources.feature_records import RECORD_COLUMNS, ingest_feature_records
+from callsift.sources.feature_records import RECORD_COLUMNS, store_feature_records
 from callsift.sources.tables import BROKER_ENVELOPE
 from callsift.streaming.runner import read_stream, run_batches
 from callsift.streaming.state import VersionedTable
@@ -35,7 +36,8 @@ def analyzer_handler(spark: SparkSession, out_dir: str, k: int, ratio: float,
     scored_t = VersionedTable(spark, f"{out_dir}/scored_seq")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = ingest_feature_records(batch).select(*RECORD_COLUMNS)
+        records, _ = store_feature_records(batch, f"{out_dir}/ingested/batch={batch_id}", mode="overwrite")
+        records = records.select(*RECORD_COLUMNS)
         prev = buffer_t.latest_before(batch_id)
         old_buf = buffer_t.load(prev) if prev is not None else None
         old_last = last_t.load(prev) if prev is not None else None
@@ -89,10 +91,6 @@ def run_analyzer_stream(spark: SparkSession, source: str, out_dir: str, file_glo
     return spark.read.parquet(f"{out_dir}/cycle_log").select(*LOG_COLUMNS)
 
 
-def emitted_outliers(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/outliers")
-
-
 def analyzer_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_analyzer_stream(spark, tables_dir, fresh_output_dir(spark, "analyzer-stream"),
                                file_glob="frc_log.parquet")
