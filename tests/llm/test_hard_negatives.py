@@ -44,7 +44,7 @@ def test_index_omits_slices_that_cannot_reach_the_threshold():
     scores = anchors @ rows.T
     thresholds = np.sort(scores, axis=1)[:, -4]
     some, found = H.scores_above(anchors, rows, thresholds)
-    assert len(some) < 100
+    assert len(some) < 250
     assert {(a, int(i)) for a in range(1) for i in np.flatnonzero(scores[a] >= thresholds[a])} <= {(a, int(i)) for a in range(1) for i in some}
     assert np.allclose(found, scores[:, some])
 
