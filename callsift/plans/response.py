@@ -31,7 +31,7 @@ def learn_signatures(spark: SparkSession, tables_dir: str, calls: MonitorInputs,
     sig = R.build_signatures(outlier_suspects(spark, tables_dir), moments)
     sig.write.parquet(f"{out_dir}/signatures")
     sig = spark.read.parquet(f"{out_dir}/signatures")
-    R.signature_documents(sig).write.json(f"{out_dir}/documents")
+    R.signature_documents(sig).write.option("ignoreNullFields", "false").json(f"{out_dir}/documents")
     return sig
 
 
@@ -40,6 +40,11 @@ def build_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn_signatures(spark, tables_dir, calls, fresh_output_dir(spark, "signatures"))
 
 
+def signature_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signatures as one document per method, as the protection agents read them; also written as JSON."""
+    return R.signature_documents(build_signatures(spark, tables_dir))
+
+
 def screen_invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls that deviate on a path which a signature of their method and call stack names."""
     calls = inputs_of(stored_calls(spark, tables_dir)[0])

@@ -61,6 +61,8 @@ def test_signatures_carry_learned_statistics_and_flag_the_odd_call(spark, tables
     mean, sd = statistics.mean(AMOUNTS), statistics.pstdev(AMOUNTS)
     signatures = response.build_signatures(spark, tables).collect()
     assert [(s.method, s.callstack) for s in signatures] == [(VOID_METHOD, "9")]
+    documents = response.signature_documents(spark, tables).collect()
+    assert [(d.method, [tuple(entry) for entry in d.signatures]) for d in documents] == [(VOID_METHOD, [("9", signatures[0].suspects)])]
     found = {(e.parameter, e.path): (e["mean"], e.stdev) for e in signatures[0].suspects}
     assert found == {("0", "p0"): (pytest.approx(mean), pytest.approx(sd)), ("0", "p0_name"): (None, None)}
     flagged = response.screen_invocations(spark, tables).collect()

@@ -16,8 +16,10 @@ from callsift.sources.feature_records import ingest_feature_records
 from callsift.sources.invocations import ingest_invocations
 from callsift.sources.tables import ALARM_LOG, BROKER_ENVELOPE
 from callsift.streaming.effector_registry import run_effector_registry
+from callsift.streaming.executor_stream import run_executor_stream
 from callsift.streaming.monitor_stream import run_monitor_stream
 from callsift.streaming.planner_stream import run_planner_stream
+from callsift.streaming.state import DeltaTable
 
 
 def inv_rows(start, n, stack):
@@ -90,6 +92,50 @@ def test_planner_stream_restarts_without_duplicates(spark, tmp_path):
     assert got.count() == 10
 
 
+def test_executor_raises_the_same_alarms_in_any_batches(spark, tmp_path):
+    def suspects(i, method, stack="4162320370", path="p0_é"):
+        body = {"swId": "S", "callStackId": stack, "fullyQualifiedMethodName": method, "record": {},
+                "suspects": {f"{i % 2}_{(1, 5, 3)[i % 3]}": path}}
+        return ("FRC/S_1_7", 0, i, "0", json.dumps(body), None)
+
+    rows = [suspects(i, "public void a.b.C.m (a.b.D,x.y)", path=("p0_é", "", "p1_x")[i % 3]) for i in range(12)]
+    rows += [suspects(20, "int a.b.C.m(z)"), suspects(21, "int a.b.C.m(z)", "0000000007"), suspects(22, "void m(a.b)"), suspects(23, None),
+             suspects(24, "int a.B.c()", "4294967296"), suspects(25, "int a.B.c()", "12x"), suspects(26, "int a.B.c()", "4294967295")]
+    want = {("a.b.C", "m", -132646926): ["p0", "p0_é", "p1", "p1_x"], ("a.b.C", "m", 7): ["p0_é"], ("a.B", "c", -1): ["p0_é"]}
+
+    def told(alarms):
+        found = alarms.collect()
+        assert len(found) == len(want) and {r.topic for r in found} == {"Alarms/S"}
+        return {(r.class_name, r.method_name, r.call_stack_id): [bytes(b % 256 for b in path).decode() for path in r.signature] for r in found}
+
+    src, planned = tmp_path / "src", tmp_path / "planned"
+    write(spark, rows[:8], BROKER_ENVELOPE, src / "a")
+    run_planner_stream(spark, str(src), str(planned))
+    run_executor_stream(spark, str(planned / "suspects"), str(tmp_path / "out"), max_files_per_trigger=1)
+    # More suspects, some of them repeated, and a restart.
+    write(spark, rows[4:], BROKER_ENVELOPE, src / "b")
+    run_planner_stream(spark, str(src), str(planned))
+    assert told(run_executor_stream(spark, str(planned / "suspects"), str(tmp_path / "out"), max_files_per_trigger=1)) == want
+    assert told(run_executor_stream(spark, str(planned / "suspects"), str(tmp_path / "once"))) == want
+    refused = spark.read.parquet(str(tmp_path / "once" / "quarantine"))
+    assert sorted((r.msg_offset, r.reason) for r in refused.collect()) == [
+        (22, "no_method"), (23, "no_method"), (24, "bad_call_stack"), (25, "bad_call_stack")]
+    published = spark.read.parquet(str(tmp_path / "once" / "alarm_topics"))
+    assert {(r.topic, r.key) for r in published.collect()} == {("Alarms/S", f"{c}.{m}.{i}") for c, m, i in want}
+
+
+def test_merged_deltas_equal_one_table(spark, tmp_path):
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = DeltaTable(spark, str(tmp_path / "t"), total, compact_every=3)
+    assert table.latest() is None
+    for version in [0, 1, 2, 2, 3, 4, 5, 6, 7]:
+        table.save(version, spark.createDataFrame([(k, version + 1) for k in range(version % 3 + 1)], "k int, n long"))
+    sums = lambda upto: sorted((k, sum(v + 1 for v in range(upto + 1) if v % 3 >= k)) for k in range(3) if any(v % 3 >= k for v in range(upto + 1)))
+    for version in range(8):
+        assert sorted(map(tuple, table.as_of(version).collect())) == sums(version)
+    assert table.merged.versions() == [2, 5] and table.before(0) is None
+
+
 def test_effector_registry_stream_equals_batch(spark, tmp_path):
     ts = datetime.datetime(2026, 3, 1)
     rows = [(i, "Alarms/S", "a.B", "m", i % 2, [[112, 48 + i % 3]] if i % 4 else None, ts) for i in range(10)]
