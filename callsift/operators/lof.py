@@ -4,14 +4,9 @@ Plan, per group (context):
 
 1. Identical vectors collapse into one weighted point (a partial
    aggregation, so a very common vector is combined map-side).
-2. Points are hashed into blocks of at most ``block_size``; every pair of
-   blocks of a group becomes one ``applyInPandas`` task that computes the
-   exact rounded distances with NumPy and keeps each query's local
-   k-neighbourhood.  A big group spreads over many tasks; no group is
-   ever gathered into one task or onto the driver.
-3. A ranking window per query merges the local candidates into the exact
-   global k-neighbourhood (all ties kept).
-4. Reachability density and LOF are two joins on the neighbour id.
+2. :mod:`callsift.operators.neighbours` lets every block of points meet the
+   blocks near it: once for the exact k-distances (all ties kept), once for
+   the reachability densities, and once for those of the neighbours.
 
 The neighbourhood follows the distinct-distance rule by default: the
 k-distance is the k-th smallest distinct non-zero distance.  ``ties =
@@ -21,27 +16,13 @@ are never neighbours of each other; a point without neighbours scores 1.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from callsift.functions.distances import neighbour_cut, pairwise
 from callsift.functions.scoring import outlier_multiplier
+from callsift.operators.neighbours import PointSets
 from callsift.session import materialize
 
-BLOCK_SIZE = 1024
-# Blocks grow with k, so that the own-block bound on a k-distance stays
-# tight (candidates per query are about k times the number of blocks);
-# the cap keeps one block pair's distance matrix within a few hundred MB.
-MAX_BLOCK_SIZE = 4096
-
-
-def block_size_for(k: int, block_size: int = BLOCK_SIZE) -> int:
-    return max(block_size, min(MAX_BLOCK_SIZE, 8 * k))
-
-
 def vectorize(records: DataFrame, group_cols: list[str], id_cols: list[str]) -> DataFrame:
     """Feature maps as vectors in one sorted name order per group; a missing feature is 0.
 
@@ -70,142 +51,6 @@ def unique_points(points: DataFrame, group_cols: list[str], id_cols: list[str])
     return uniq, members
 
 
-def _candidate_schema(group_fields: list[T.StructField]) -> T.StructType:
-    return T.StructType(group_fields + [
-        T.StructField("uid", T.LongType()), T.StructField("nbr", T.LongType()),
-        T.StructField("w_nbr", T.LongType()), T.StructField("dist", T.DoubleType())])
-
-
-def _own_block_kernel(group_cols, k, metric, ties):
-    """Upper bound of each point's k-distance from the points of its own block."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(pdf["features"].to_numpy()).astype(float)
-        d = pairwise(x, x, metric)
-        w = pdf["w"].to_numpy().astype(np.int64)
-        cut, count = neighbour_cut(d, w, k, ties, with_counts=True)
-        enough = count >= k
-        bound = np.where(enough, cut, np.inf)
-        res = pd.DataFrame({"uid": pdf["uid"].to_numpy(), "_bound": bound})
-        for g in group_cols:
-            res.insert(0, g, pdf[g].iloc[0])
-        return res[group_cols + ["uid", "_bound"]]
-    return run
-
-
-def _block_pair_kernel(group_cols, k, metric, ties):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        blk = pdf["_blk"].to_numpy()
-        x = np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
-        uids = pdf["uid"].to_numpy()
-        w = pdf["w"].to_numpy().astype(np.int64)
-        bound = pdf["_bound"].to_numpy().astype(float)
-        bi, bj = int(pdf["_bi"].iloc[0]), int(pdf["_bj"].iloc[0])
-        if bi == bj:
-            directions = [(np.ones(len(pdf), bool), np.ones(len(pdf), bool))]
-        else:
-            a, b = blk == bi, blk == bj
-            directions = [(a, b), (b, a)]
-        out = []
-        for qmask, cmask in directions:
-            qi, ci = np.flatnonzero(qmask), np.flatnonzero(cmask)
-            if len(qi) == 0 or len(ci) == 0:
-                continue
-            d = pairwise(x[qi], x[ci], metric)
-            # The bound from a point's own block is its cut there, and close to it in other blocks;
-            # only points without one need their distances sorted.
-            cut = bound[qi]
-            unbounded = np.isinf(cut)
-            if bi != bj and unbounded.any():
-                cut[unbounded] = neighbour_cut(d[unbounded], w[ci], k, ties)
-            rows, cols = np.nonzero((d > 0) & (d <= cut[:, None]))
-            if len(rows) == 0:
-                continue
-            out.append(pd.DataFrame({"uid": uids[qi[rows]], "nbr": uids[ci[cols]],
-                                     "w_nbr": w[ci[cols]], "dist": d[rows, cols]}))
-        if out:
-            res = pd.concat(out, ignore_index=True)
-        else:
-            res = pd.DataFrame({"uid": pd.Series([], dtype=np.int64), "nbr": pd.Series([], dtype=np.int64),
-                                "w_nbr": pd.Series([], dtype=np.int64), "dist": pd.Series([], dtype=float)})
-        for g in group_cols:
-            res.insert(0, g, pdf[g].iloc[0])
-        return res[group_cols + ["uid", "nbr", "w_nbr", "dist"]]
-    return run
-
-
-def local_candidates(uniq: DataFrame, group_cols: list[str], k: int, metric: str = "euclid",
-                     ties: str = "distinct", block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Per block pair, each query's local k-neighbourhood (a superset of its global one).
-
-    A first pass over each block alone bounds every point's k-distance
-    from above (more candidates can only bring the k-th distance closer);
-    the pair tasks then emit only candidates within that bound, so the
-    candidate set stays near the true neighbourhood however many blocks a
-    context has.
-    """
-    sizes = uniq.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size)).cast("int"))
-    blocked = (uniq.join(sizes, group_cols).withColumn("_nb", nb)
-               .withColumn("_blk", F.pmod(F.xxhash64("uid"), F.col("_nb")).cast("int")))
-    fields = [f for f in uniq.schema.fields if f.name in group_cols]
-    fields = sorted(fields, key=lambda f: group_cols.index(f.name))
-    bound_schema = T.StructType(fields + [T.StructField("uid", T.LongType()), T.StructField("_bound", T.DoubleType())])
-    bounds = (blocked.select(*group_cols, "_blk", "uid", "w", "features").groupBy(*group_cols, "_blk")
-              .applyInPandas(_own_block_kernel(group_cols, k, metric, ties), bound_schema))
-    blocked = blocked.join(bounds, group_cols + ["uid"])
-    pairs = blocked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))) \
-                   .withColumn("_bi", F.least("_blk", "_other")).withColumn("_bj", F.greatest("_blk", "_other"))
-    return (pairs.select(*group_cols, "_bi", "_bj", "_blk", "uid", "w", "features", "_bound")
-            .groupBy(*group_cols, "_bi", "_bj")
-            .applyInPandas(_block_pair_kernel(group_cols, k, metric, ties), _candidate_schema(fields)))
-
-
-def select_neighbourhoods(cands: DataFrame, group_cols: list[str], k: int, ties: str = "distinct") -> DataFrame:
-    """Exact k-neighbourhood from local candidates: (group, uid, nbr, w_nbr, dist, k_dist).
-
-    A uid belongs to one group only, so edges are sorted and joined by it
-    alone, which compares numbers instead of the group's texts.
-    """
-    by_query = Window.partitionBy("uid").orderBy("dist")
-    if ties == "distinct":
-        kept = cands.withColumn("_r", F.dense_rank().over(by_query)).filter(F.col("_r") <= k).drop("_r")
-    else:
-        upto = by_query.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        at = Window.partitionBy("uid", "dist")
-        kept = (cands.withColumn("_cum", F.sum("w_nbr").over(upto))
-                .withColumn("_tie", F.sum("w_nbr").over(at))
-                .filter(F.col("_cum") - F.col("_tie") < k).drop("_cum", "_tie"))
-    return kept.withColumn("k_dist", F.max("dist").over(Window.partitionBy("uid")))
-
-
-def neighbourhoods(uniq: DataFrame, group_cols: list[str], k: int, metric: str = "euclid",
-                   ties: str = "distinct", block_size: int | None = None) -> DataFrame:
-    size = block_size if block_size is not None else block_size_for(k)
-    return select_neighbourhoods(local_candidates(uniq, group_cols, k, metric, ties, size), group_cols, k, ties)
-
-
-def reachability(edges: DataFrame) -> DataFrame:
-    """lrd per unique point: weight of N(p) over its summed reachability distances."""
-    kd = edges.select(F.col("uid").alias("nbr"), F.col("k_dist").alias("_kd_nbr")).distinct()
-    # Neighbour edges grow as n * k and compress well, so a small shuffle size says little about
-    # their size in memory: these joins stay sort-merge joins.
-    j = edges.hint("merge").join(kd, "nbr")
-    reach = F.greatest(F.col("dist"), F.col("_kd_nbr"))
-    return j.groupBy("uid").agg((F.sum("w_nbr") / F.sum(F.col("w_nbr") * reach)).alias("lrd"))
-
-
-def lof_from_edges(uniq: DataFrame, edges: DataFrame, group_cols: list[str]) -> DataFrame:
-    """LOF per unique point: mean neighbour lrd over own lrd; 1 without neighbours."""
-    edges = edges.select("uid", "nbr", "w_nbr", "dist", "k_dist")
-    lrd = reachability(edges)
-    nbr_lrd = lrd.select(F.col("uid").alias("nbr"), F.col("lrd").alias("_lrd_nbr"))
-    mean_nbr = (edges.hint("merge").join(nbr_lrd, "nbr").groupBy("uid")
-                .agg((F.sum(F.col("w_nbr") * F.col("_lrd_nbr")) / F.sum("w_nbr")).alias("_mean_nbr")))
-    scored = uniq.select(*group_cols, "uid").join(lrd, "uid", "left").join(mean_nbr, "uid", "left")
-    lof = F.when(F.col("lrd").isNull(), F.lit(1.0)).otherwise(F.col("_mean_nbr") / F.col("lrd"))
-    return scored.select(*group_cols, "uid", "lrd", lof.alias("lof"))
-
-
 def lof_scores(points: DataFrame, group_cols: list[str], id_cols: list[str], k: int = 5,
                metric: str = "euclid", ties: str = "distinct", block_size: int | None = None) -> DataFrame:
     """LOF of every point: group cols, id cols, lrd, lof.
@@ -214,20 +59,21 @@ def lof_scores(points: DataFrame, group_cols: list[str], id_cols: list[str], k:
     doubles of one length per group).
     """
     uniq, members = unique_points(points, group_cols, id_cols)
-    edges = neighbourhoods(uniq, group_cols, k, metric, ties, block_size)
-    scores = lof_from_edges(uniq, edges, group_cols)
-    return members.join(scores, group_cols + ["uid"]).select(*group_cols, *id_cols, "lrd", "lof")
+    found = PointSets(uniq, group_cols, k, metric, ties, block_size).densities()
+    # A point without neighbours scores 1.
+    lof = F.when(F.col("lrd").isNull(), F.lit(1.0)).otherwise(F.col("mean_nbr") / F.col("lrd"))
+    return members.join(found, "uid").select(*group_cols, *id_cols, "lrd", lof.alias("lof"))
 
 
 def knn_neighbourhoods(points: DataFrame, group_cols: list[str], id_cols: list[str], k: int = 5,
                        metric: str = "euclid", ties: str = "distinct", block_size: int | None = None) -> DataFrame:
     """One row per point and neighbour (copies of a vector expanded): ids, nbr ids, dist, k_dist."""
     uniq, members = unique_points(points, group_cols, id_cols)
-    edges = neighbourhoods(uniq, group_cols, k, metric, ties, block_size)
+    edges = PointSets(uniq, group_cols, k, metric, ties, block_size).edges()
     q = members.withColumnRenamed("uid", "_q")
-    o = members.select(*group_cols, F.col("uid").alias("_o"), *[F.col(c).alias("nbr_" + c) for c in id_cols])
-    e = edges.select(*group_cols, F.col("uid").alias("_q"), F.col("nbr").alias("_o"), "dist", "k_dist")
-    return (e.join(q, group_cols + ["_q"]).join(o, group_cols + ["_o"])
+    o = members.select(F.col("uid").alias("_o"), *[F.col(c).alias("nbr_" + c) for c in id_cols])
+    e = edges.select(F.col("uid").alias("_q"), F.col("nbr").alias("_o"), "dist", "k_dist")
+    return (e.join(q, "_q").join(o, "_o")
             .select(*group_cols, *id_cols, *["nbr_" + c for c in id_cols], "dist", "k_dist"))
 
 

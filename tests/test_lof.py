@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from callsift.functions.distances import pairwise
 from callsift.operators import lof as L
+from callsift.operators.neighbours import PointSets
 
 
 def points(spark, values, group="g"):
@@ -57,6 +59,23 @@ def test_matches_brute_force_with_duplicates_and_blocks(spark, ties):
         assert got == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("metric", ["euclid", "manhattan", "clark"])
+def test_far_blocks_are_never_compared(spark, metric):
+    rng = np.random.default_rng(8)
+    # Six clusters far apart from each other, each larger than a block.
+    x = np.round(np.concatenate([rng.normal(size=(50, 3)) + 100 * at for at in rng.normal(size=(6, 3))]), 3)
+    df = points(spark, list(x))
+    uniq, members = L.unique_points(df, ["g"], ["id"])
+    sets = PointSets(uniq, ["g"], 5, metric, block_size=20)
+    near = sets.near.count()
+    assert sets.parts > 10 and (near < sets.parts ** 2 / 2 if metric != "clark" else near == sets.parts ** 2)
+    ids = {r.uid: r.id for r in members.collect()}
+    got = {(ids[r.uid], ids[r.nbr], r["rank"]) for r in sets.edges().collect()}
+    d = pairwise(x, x, metric)
+    ranks = [{v: i for i, v in enumerate(np.unique(row[row > 0]), 1)} for row in d]
+    assert got == {(p, q, ranks[p][d[p, q]]) for p in range(300) for q in range(300) if ranks[p].get(d[p, q], 9) <= 5}
+
+
 def test_identical_points_score_one(spark):
     got = L.lof_scores(points(spark, [1, 1, 1]), ["g"], ["id"], k=2).collect()
     assert [r.lof for r in got] == [1.0, 1.0, 1.0]
@@ -95,7 +114,6 @@ def test_vectorize_sorts_names_and_fills_zero(spark):
 
 
 def test_other_metrics(spark):
-    from callsift.functions.distances import pairwise
     q = np.array([[1.0, 0.0, 2.0]])
     c = np.array([[3.0, 0.0, 2.0], [2.0, 0.0, 4.0]])
     assert pairwise(q, c, "manhattan").tolist() == [[2.0, 3.0]]
