@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.scoring import SUSPECT_Z, zscore
 from callsift.operators import profile as P
-from callsift.operators.payload import GRAM_SIZES, SLOT_KEY, SLOT_KEY_FSET
+from callsift.operators.payload import GRAM_SIZES, SLOT_KEY, SLOT_KEY_FSET, char_grams
 from callsift.operators.prepare import CALL_ID, CONTEXT
 
 
@@ -67,18 +67,21 @@ def gram_count_table(profile: Profile) -> DataFrame:
                     _size_of_kind(F.col("kind")).alias("size"), "gram", F.col("n").alias("_gn")))
 
 
-def rarest_gram(slots: DataFrame, grams: DataFrame, profile: Profile) -> DataFrame:
+def rarest_gram(slots: DataFrame, texts: DataFrame, profile: Profile) -> DataFrame:
     """Least-counted gram per slot and size, and its frequency within its aggregated path.
 
     Ties go to the smallest (agg_path, gram).  A slot without grams of a
-    size has f = 1 and null gram columns.
+    size has f = 1 and null gram columns.  Texts that many calls share are
+    looked up once.
     """
     gc = gram_count_table(profile)
     apc = profile.count_kind("agg_path", "agg_path").select(*CONTEXT, "agg_path", F.col("n").alias("_an"))
+    grams = char_grams(texts.select(*CONTEXT, "agg_path", "texts", "text_key").distinct())
     # Gram counts grow with the data: never broadcast them, whatever the estimate says.
-    cand = grams.join(gc.hint("merge"), CONTEXT + ["agg_path", "size", "gram"], "left") \
-                .withColumn("_gn", F.coalesce(F.col("_gn"), F.lit(0)))
-    best = cand.groupBy(*SLOT_KEY, "size").agg(F.min(F.struct("_gn", "agg_path", "gram")).alias("_b"))
+    cand = grams.join(gc.hint("merge"), CONTEXT + ["agg_path", "size", "gram"], "left")
+    rarest = cand.groupBy("text_key", "size").agg(F.min(F.struct(F.coalesce("_gn", F.lit(0)).alias("_gn"), "gram")).alias("_r"))
+    best = (texts.select(*SLOT_KEY, "agg_path", "text_key").join(rarest, "text_key")
+            .groupBy(*SLOT_KEY, "size").agg(F.min(F.struct("_r._gn", "agg_path", "_r.gram")).alias("_b")))
     best = best.select(*SLOT_KEY, "size", F.col("_b._gn").alias("n"), F.col("_b.agg_path").alias("agg_path"),
                        F.col("_b.gram").alias("gram")).join(apc, CONTEXT + ["agg_path"], "left")
     best = best.withColumn("f", F.when(F.coalesce(F.col("_an"), F.lit(0)) > 0, F.col("n") / F.col("_an"))
@@ -140,22 +143,22 @@ def smooth_rarity(rarest: DataFrame, profile: Profile) -> DataFrame:
     return j.select(*SLOT_KEY, "size", "n", smoothed.alias("n_smoothed"))
 
 
-def fit_profile(calls: DataFrame, slots: DataFrame, leaves: DataFrame, grams: DataFrame) -> Profile:
+def fit_profile(calls: DataFrame, slots: DataFrame, leaves: DataFrame, texts: DataFrame) -> Profile:
     """Two passes over the same calls: counts and moments, then rarity statistics."""
-    counts = P.learn_counts(calls, leaves, grams)
+    counts = P.learn_counts(calls, leaves, texts)
     first = Profile(counts, P.learn_moments(leaves, slots))
-    rarest = rarest_gram(slots, grams, first)
+    rarest = rarest_gram(slots, texts, first)
     return Profile(counts, first.moments.unionByName(P.rarity_moments(rarest)))
 
 
-def fit_and_store(calls: DataFrame, slots: DataFrame, leaves: DataFrame, grams: DataFrame, folder: str) -> Profile:
+def fit_and_store(calls: DataFrame, slots: DataFrame, leaves: DataFrame, texts: DataFrame, folder: str) -> Profile:
     """``fit_profile`` with each pass written before the next reads it."""
     spark = calls.sparkSession
-    P.learn_counts(calls, leaves, grams).write.mode("overwrite").parquet(f"{folder}/counts")
+    P.learn_counts(calls, leaves, texts).write.mode("overwrite").parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     P.learn_moments(leaves, slots).write.mode("overwrite").parquet(f"{folder}/first_moments")
     first = Profile(counts, spark.read.parquet(f"{folder}/first_moments"))
-    rarest_gram(slots, grams, first).write.mode("overwrite").parquet(f"{folder}/rarest")
+    rarest_gram(slots, texts, first).write.mode("overwrite").parquet(f"{folder}/rarest")
     rarest = spark.read.parquet(f"{folder}/rarest")
     first.moments.unionByName(P.rarity_moments(rarest)).write.mode("overwrite").parquet(f"{folder}/moments")
     return Profile(counts, spark.read.parquet(f"{folder}/moments"), rarest)
@@ -178,12 +181,12 @@ def _entries(df: DataFrame, suffix: str, value: Column, code: int | None, flag_v
                                    value.cast("double").alias("value"), skey.alias("skey"), sval.alias("sval"))
 
 
-def feature_entries(slots: DataFrame, leaves: DataFrame, grams: DataFrame, profile: Profile) -> DataFrame:
+def feature_entries(slots: DataFrame, leaves: DataFrame, texts: DataFrame, profile: Profile) -> DataFrame:
     """Long table (call, feature name, value, suspect key, suspect value)."""
     obj, strg, num = (F.col("fset") == "object"), (F.col("fset") == "string"), (F.col("fset") == "number")
     wl = whole_length_variation(slots, profile)
     pr = path_rarity(slots, leaves, profile)
-    rarest = profile.rarest if profile.rarest is not None else rarest_gram(slots, grams, profile)
+    rarest = profile.rarest if profile.rarest is not None else rarest_gram(slots, texts, profile)
     rv = rarity_variation(rarest, profile)
     sl = string_length_variation(slots, leaves, profile)
     nv = number_variation(slots, leaves, profile)
@@ -226,13 +229,13 @@ def assemble_records(calls: DataFrame, entries: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort("_sus")).cast("map<string,string>").alias("suspects"))
 
 
-def feature_records(calls: DataFrame, slots: DataFrame, leaves: DataFrame, grams: DataFrame,
+def feature_records(calls: DataFrame, slots: DataFrame, leaves: DataFrame, texts: DataFrame,
                     profile: Profile) -> DataFrame:
     """Named feature record and suspects of every call.
 
     ``calls`` are profiled calls with their label (see ``label_requests``).
     """
-    return assemble_records(calls, feature_entries(slots, leaves, grams, profile))
+    return assemble_records(calls, feature_entries(slots, leaves, texts, profile))
 
 
 def flag_suspects(records: DataFrame) -> DataFrame:

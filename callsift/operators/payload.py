@@ -166,10 +166,16 @@ def flatten_payloads(slots: DataFrame) -> DataFrame:
 
 
 def _grams_of(strings: Column, size: Column) -> Column:
-    """Distinct grams of an array of non-empty strings."""
-    per_string = F.transform(strings, lambda s: F.transform(F.sequence(F.lit(1), F.length(s)),
-                                                            lambda i: F.substring(s, i, size)))
-    return F.array_distinct(F.flatten(per_string))
+    """Distinct grams of an array of non-empty strings.
+
+    Each string is cut into its characters first: taking a substring would
+    count them anew from the start, for every gram.
+    """
+    def grams(characters: Column) -> Column:
+        return F.transform(characters, lambda _, i: F.array_join(F.slice(characters, i + 1, size), ""))
+
+    cut = F.transform(strings, lambda s: F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0)))
+    return F.array_distinct(F.flatten(F.transform(cut, grams)))
 
 
 def once_per_call(leaves: DataFrame, cols: list[str]) -> DataFrame:
@@ -184,25 +190,32 @@ def once_per_call(leaves: DataFrame, cols: list[str]) -> DataFrame:
     return single.unionByName(in_arrays)
 
 
-def char_grams(leaves: DataFrame, sizes: tuple[int, ...] = GRAM_SIZES) -> DataFrame:
-    """Distinct character grams per call, aggregated path and size.
+def call_texts(leaves: DataFrame) -> DataFrame:
+    """The texts of each call under each aggregated path: slot key, agg_path, ``texts`` (distinct, sorted) and ``text_key``.
 
-    Grams start at every code point; tails shorter than the size are
-    included.  A string outside arrays is deduplicated in its own row;
-    array siblings under one aggregated path are first gathered per call
-    (a group bounded by one payload), so no shuffle runs over the grams.
+    ``text_key`` is the same wherever a context shows the same texts under the
+    same path, so that what holds for all of them is worked out once.  Array
+    siblings are gathered for each call, a group bounded by one payload.
     """
     strings = leaves.filter((F.col("kind") == "string") & (F.length("str") > 0))
-    single = strings.filter(F.col("path") == F.col("agg_path")).select(*SLOT_KEY, "agg_path",
-                                                                         F.array("str").alias("strs"))
+    single = strings.filter(F.col("path") == F.col("agg_path")).select(*SLOT_KEY, "agg_path", F.array("str").alias("texts"))
     siblings = (strings.filter(F.col("path") != F.col("agg_path"))
-                .groupBy(*SLOT_KEY, "agg_path").agg(F.collect_list("str").alias("strs")))
-    grouped = single.unionByName(siblings)
-    sized = grouped.select(*SLOT_KEY, "agg_path", "strs", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size"))
-    return sized.select(*SLOT_KEY, "agg_path", "size", F.explode(_grams_of(F.col("strs"), F.col("size"))).alias("gram"))
+                .groupBy(*SLOT_KEY, "agg_path").agg(F.sort_array(F.collect_set("str")).alias("texts")))
+    key = F.unhex(F.md5(F.to_json(F.struct(*CONTEXT, "agg_path", "texts")).cast("binary")))
+    return single.unionByName(siblings).withColumn("text_key", key)
+
+
+def char_grams(texts: DataFrame, sizes: tuple[int, ...] = GRAM_SIZES) -> DataFrame:
+    """Replace ``texts`` by one row for each distinct character gram in them and its ``size``.
+
+    Grams start at every code point; tails shorter than the size are included.
+    """
+    kept = [c for c in texts.columns if c != "texts"]
+    sized = texts.select(*kept, "texts", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size"))
+    return sized.select(*kept, "size", F.explode(_grams_of(F.col("texts"), F.col("size"))).alias("gram"))
 
 
-def observations(slots: DataFrame, leaves: DataFrame, grams: DataFrame) -> DataFrame:
+def observations(slots: DataFrame, leaves: DataFrame, texts: DataFrame) -> DataFrame:
     """The set of facts of each call: paths, grams, numbers, string and whole lengths.
 
     Paths, grams and whole lengths are already unique per call; only facts
@@ -219,7 +232,7 @@ def observations(slots: DataFrame, leaves: DataFrame, grams: DataFrame) -> DataF
     parts = [
         facts(leaves, "path", F.col("path"), null_s, null_d),
         facts(once_per_call(leaves, base + ["agg_path"]), "agg_path", F.col("agg_path"), null_s, null_d),
-        grams.select(*base, F.concat(F.lit("gram"), F.col("size").cast("string")).alias("kind"),
+        char_grams(texts).select(*base, F.concat(F.lit("gram"), F.col("size").cast("string")).alias("kind"),
                      F.col("agg_path").alias("path"), "gram", null_d.alias("value")),
         facts(once_per_call(numbers, base + ["agg_path", "num"]), "number",
               F.col("agg_path"), null_s, F.col("num")),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.operators.payload import once_per_call
+from callsift.operators.payload import char_grams, once_per_call
 from callsift.operators.prepare import CALL_ID, CONTEXT
 
 COUNT_COLUMNS = CONTEXT + ["kind", "path", "gram", "n"]
@@ -36,9 +36,13 @@ def agg_path_counts(leaves: DataFrame) -> DataFrame:
     return rows.groupBy(*CONTEXT, "agg_path").agg(F.count(F.lit(1)).alias("n"))
 
 
-def gram_counts(grams: DataFrame) -> DataFrame:
-    """Calls per context, aggregated path, gram size and gram (grams are distinct per call)."""
-    return grams.groupBy(*CONTEXT, "agg_path", "size", "gram").agg(F.count(F.lit(1)).alias("n"))
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """Calls per context, aggregated path, gram size and gram, from the texts of each call.
+
+    Texts that many calls share are cut into grams once.
+    """
+    shared = texts.groupBy(*CONTEXT, "agg_path", "texts").agg(F.count(F.lit(1)).alias("n"))
+    return char_grams(shared).groupBy(*CONTEXT, "agg_path", "size", "gram").agg(F.sum("n").alias("n"))
 
 
 def _moments(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -75,7 +79,7 @@ def _null(t: str):
     return F.lit(None).cast(t)
 
 
-def learn_counts(calls: DataFrame, leaves: DataFrame, grams: DataFrame) -> DataFrame:
+def learn_counts(calls: DataFrame, leaves: DataFrame, texts: DataFrame) -> DataFrame:
     """All count kinds in one long table."""
     parts = [
         context_counts(calls).select(*CONTEXT, F.lit("context").alias("kind"), _null("string").alias("path"),
@@ -83,7 +87,7 @@ def learn_counts(calls: DataFrame, leaves: DataFrame, grams: DataFrame) -> DataF
         path_counts(leaves).select(*CONTEXT, F.lit("path").alias("kind"), "path", _null("string").alias("gram"), "n"),
         agg_path_counts(leaves).select(*CONTEXT, F.lit("agg_path").alias("kind"), F.col("agg_path").alias("path"),
                                        _null("string").alias("gram"), "n"),
-        gram_counts(grams).select(*CONTEXT, F.concat(F.lit("gram"), F.col("size").cast("string")).alias("kind"),
+        gram_counts(texts).select(*CONTEXT, F.concat(F.lit("gram"), F.col("size").cast("string")).alias("kind"),
                                   F.col("agg_path").alias("path"), "gram", "n"),
     ]
     out = parts[0]

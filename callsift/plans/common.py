@@ -1,7 +1,7 @@
 """Shared inputs of the jobs.
 
-The monitor's intermediate tables (profiled calls, slots, leaves, grams)
-feed many aggregates and joins.  ``MonitorInputs.materialize`` writes them
+The monitor's intermediate tables (profiled calls, slots, leaves, texts)
+feed many aggregates and joins.  ``MonitorInputs.from_calls`` writes them
 once to the run's folder on shared storage and reads them back, which cuts
 the lineage (a lost executor recomputes from the written table, not from
 the raw log) and spares every consumer a second JSON parse.
@@ -9,12 +9,12 @@ the raw log) and spares every consumer a second JSON parse.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.operators.payload import char_grams, explode_slots, flatten_payloads
+from callsift.operators.payload import call_texts, explode_slots, flatten_payloads
 from callsift.operators.prepare import label_requests, prepare_calls, profiled_calls
 from callsift.session import fresh_output_dir
 from callsift.sources.feature_records import store_feature_records
@@ -47,37 +47,37 @@ def feature_record_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_feature_records(spark, tables_dir)[0]
 
 
-@dataclass
 class MonitorInputs:
-    calls: DataFrame    # profiled calls with tag and label
-    slots: DataFrame
-    leaves: DataFrame
-    grams: DataFrame
+    """Profiled calls with tag and label, and the tables made of them, each built when it is first used."""
 
-    @classmethod
-    def lazy(cls, calls: DataFrame) -> "MonitorInputs":
-        slots = explode_slots(calls)
-        leaves = flatten_payloads(slots)
-        return cls(calls, slots, leaves, char_grams(leaves))
+    def __init__(self, calls: DataFrame):
+        self.calls = calls
+
+    @cached_property
+    def slots(self) -> DataFrame:
+        return explode_slots(self.calls)
+
+    @cached_property
+    def leaves(self) -> DataFrame:
+        return flatten_payloads(self.slots)
+
+    @cached_property
+    def texts(self) -> DataFrame:
+        return call_texts(self.leaves)
 
     @classmethod
     def from_calls(cls, spark: SparkSession, calls: DataFrame, folder: str | None = None) -> "MonitorInputs":
-        """Materialize the intermediate tables of already profiled, labelled calls."""
+        """The tables of already profiled, labelled calls, written now."""
         folder = folder or fresh_output_dir(spark, "monitor-inputs")
         read = spark.read.parquet
         calls.write.mode("overwrite").parquet(f"{folder}/calls")
-        calls = read(f"{folder}/calls")
-        explode_slots(calls).drop("value").write.mode("overwrite").parquet(f"{folder}/slots")
-        slots = read(f"{folder}/slots")
-        flatten_payloads(explode_slots(calls)).write.mode("overwrite").parquet(f"{folder}/leaves")
-        leaves = read(f"{folder}/leaves")
-        char_grams(leaves).write.mode("overwrite").parquet(f"{folder}/grams")
-        return cls(calls, slots, leaves, read(f"{folder}/grams"))
-
-    @classmethod
-    def materialize(cls, spark: SparkSession, tables_dir: str, folder: str | None = None) -> "MonitorInputs":
-        calls = labelled_calls(spark, tables_dir)
-        return cls.from_calls(spark, calls, folder)
+        stored = cls(read(f"{folder}/calls"))
+        explode_slots(stored.calls).drop("value").write.mode("overwrite").parquet(f"{folder}/slots")
+        flatten_payloads(explode_slots(stored.calls)).write.mode("overwrite").parquet(f"{folder}/leaves")
+        stored.slots, stored.leaves = read(f"{folder}/slots"), read(f"{folder}/leaves")
+        call_texts(stored.leaves).write.mode("overwrite").parquet(f"{folder}/texts")
+        stored.texts = read(f"{folder}/texts")
+        return stored
 
 
 def labelled_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,4 +91,4 @@ def lazy_inputs(spark: SparkSession, tables_dir: str) -> MonitorInputs:
 
 
 def inputs_of(calls: DataFrame) -> MonitorInputs:
-    return MonitorInputs.lazy(profiled_calls(calls).withColumn("label", F.lit(None).cast("string")))
+    return MonitorInputs(profiled_calls(calls).withColumn("label", F.lit(None).cast("string")))

@@ -80,12 +80,12 @@ def flatten_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def char_grams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lazy_inputs(spark, tables_dir).grams.select(*PL.SLOT_KEY, "agg_path", "size", "gram")
+    return PL.char_grams(lazy_inputs(spark, tables_dir).texts).select(*PL.SLOT_KEY, "agg_path", "size", "gram")
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = MonitorInputs.from_calls(spark, lazy_inputs(spark, tables_dir).calls)
-    return PL.observations(m.slots, m.leaves, m.grams)
+    return PL.observations(m.slots, m.leaves, m.texts)
 
 
 def context_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def agg_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.gram_counts(lazy_inputs(spark, tables_dir).grams)
+    return P.gram_counts(lazy_inputs(spark, tables_dir).texts)
 
 
 def number_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def whole_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fitted(spark: SparkSession, tables_dir: str, labelled: bool = False) -> tuple[MonitorInputs, FE.Profile]:
     calls = labelled_calls(spark, tables_dir) if labelled else lazy_inputs(spark, tables_dir).calls
     m = MonitorInputs.from_calls(spark, calls)
-    return m, FE.fit_and_store(m.calls, m.slots, m.leaves, m.grams, fresh_output_dir(spark, "profile"))
+    return m, FE.fit_and_store(m.calls, m.slots, m.leaves, m.texts, fresh_output_dir(spark, "profile"))
 
 
 def rarity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def _batches(spark: SparkSession, tables_dir: str) -> tuple[MonitorInputs, Monit
 def merge_counts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Counts learned on two time batches, merged by additive upsert and stored as a new version."""
     a, b = _batches(spark, tables_dir)
-    merged = P.merge_counts(P.learn_counts(a.calls, a.leaves, a.grams), P.learn_counts(b.calls, b.leaves, b.grams))
+    merged = P.merge_counts(P.learn_counts(a.calls, a.leaves, a.texts), P.learn_counts(b.calls, b.leaves, b.texts))
     store = P.ProfileStore(spark, store_dir or fresh_output_dir(spark, "profile"))
     moments = P.merge_moments(P.learn_moments(a.leaves, a.slots), P.learn_moments(b.leaves, b.slots))
     store.save(1, merged, moments)
@@ -149,7 +149,7 @@ def merge_moments(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """Moments learned on two time batches, pooled without revisiting the data and stored."""
     a, b = _batches(spark, tables_dir)
     merged = P.merge_moments(P.learn_moments(a.leaves, a.slots), P.learn_moments(b.leaves, b.slots))
-    counts = P.merge_counts(P.learn_counts(a.calls, a.leaves, a.grams), P.learn_counts(b.calls, b.leaves, b.grams))
+    counts = P.merge_counts(P.learn_counts(a.calls, a.leaves, a.texts), P.learn_counts(b.calls, b.leaves, b.texts))
     store = P.ProfileStore(spark, store_dir or fresh_output_dir(spark, "profile"))
     store.save(1, counts, merged)
     _, moments = store.load(1)
@@ -158,7 +158,7 @@ def merge_moments(spark: SparkSession, tables_dir: str, store_dir: str | None =
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = MonitorInputs.from_calls(spark, lazy_inputs(spark, tables_dir).calls)
-    return P.profile_report(P.learn_counts(m.calls, m.leaves, m.grams), P.learn_moments(m.leaves, m.slots))
+    return P.profile_report(P.learn_counts(m.calls, m.leaves, m.texts), P.learn_moments(m.leaves, m.slots))
 
 
 def path_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,12 +199,12 @@ def smooth_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, prof = _fitted(spark, tables_dir, labelled=True)
-    return FE.feature_records(m.calls, m.slots, m.leaves, m.grams, prof).select(*FE.RECORD_HEAD, "record", "suspects")
+    return FE.feature_records(m.calls, m.slots, m.leaves, m.texts, prof).select(*FE.RECORD_HEAD, "record", "suspects")
 
 
 def flag_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, prof = _fitted(spark, tables_dir)
-    return FE.flag_suspects(FE.feature_records(m.calls, m.slots, m.leaves, m.grams, prof))
+    return FE.flag_suspects(FE.feature_records(m.calls, m.slots, m.leaves, m.texts, prof))
 
 
 def run_monitor(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -218,11 +218,11 @@ def run_monitor(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     calls, _ = INV.store_invocations(raw, f"{out_dir}/ingested")
     profiled = PR.label_requests(PR.profiled_calls(calls), read_table(spark, tables_dir, "requests"))
     m = MonitorInputs.from_calls(spark, profiled, f"{out_dir}/inputs")
-    prof = FE.fit_and_store(m.calls, m.slots, m.leaves, m.grams, f"{out_dir}/fit")
+    prof = FE.fit_and_store(m.calls, m.slots, m.leaves, m.texts, f"{out_dir}/fit")
     store = P.ProfileStore(spark, f"{out_dir}/profile")
     store.save(1, prof.counts, prof.moments)
     counts, moments = store.load(1)
-    records = FE.feature_records(m.calls, m.slots, m.leaves, m.grams, FE.Profile(counts, moments, prof.rarest))
+    records = FE.feature_records(m.calls, m.slots, m.leaves, m.texts, FE.Profile(counts, moments, prof.rarest))
     records.write.parquet(f"{out_dir}/feature_records")
     written = spark.read.parquet(f"{out_dir}/feature_records")
     write_topics(written, f"{out_dir}/frc_topics", topic_name("FRC", F.col("sw_id"), F.col("cx_id"), F.col("call_stack_id")),

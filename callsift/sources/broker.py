@@ -38,24 +38,31 @@ def write_topics(df: DataFrame, path: str, topic: Column, key: Column,
        .write.mode(mode).partitionBy("topic").parquet(path))
 
 
-def write_ingested(parsed: DataFrame, typed: Callable[[DataFrame], DataFrame], rejected: Callable[[DataFrame], DataFrame],
+def write_ingested(parsed: DataFrame, columns: list[Column], rejected: Callable[[DataFrame], DataFrame],
                    folder: str, mode: str = "error") -> tuple[DataFrame, DataFrame]:
-    """Write the typed records and the quarantine of a log that is parsed once; returns both as written."""
-    read = parsed.sparkSession.read.parquet
-    parsed.write.mode(mode).parquet(f"{folder}/parsed")
-    stored = read(f"{folder}/parsed")
-    typed(stored).write.mode(mode).parquet(f"{folder}/records")
-    rejected(stored).write.mode(mode).parquet(f"{folder}/quarantine")
-    return read(f"{folder}/records"), read(f"{folder}/quarantine")
+    """Write the typed records and the quarantine of a log that is parsed once; returns both as written.
+
+    ``parsed`` has a null ``verdict`` where a message is usable; ``columns``
+    must not fail for the others.  One pass writes ``folder``/log/usable=true,
+    the records, and usable=false, from which the small quarantine is made.
+    """
+    spark, refused = parsed.sparkSession, F.col("verdict").isNotNull()
+    rows = parsed.select(*columns, F.when(refused, F.col("msg_value")).alias("msg_value"), "verdict", (~refused).alias("usable"))
+    rows.write.mode(mode).partitionBy("usable").parquet(f"{folder}/log")
+    log = spark.read.schema(rows.schema).parquet(f"{folder}/log")
+    rejected(log.where(~F.col("usable"))).write.mode(mode).parquet(f"{folder}/quarantine")
+    return log.where(F.col("usable")).drop("msg_value", "verdict", "usable"), spark.read.parquet(f"{folder}/quarantine")
 
 
-def parse_whole_json(text: Column) -> Column:
-    """The text as VARIANT; null unless all of it is one JSON value.
+def with_document(records: DataFrame, text: str = "msg_value") -> DataFrame:
+    """Add ``doc``, a text as VARIANT; null unless all of it is one JSON value.
 
-    The parser stops after the first complete value.  Inside an array any
-    second value or stray text shows, except after a bracket that closes the
-    array early, which in turn cannot close an object.
+    The parser stops after the first complete value.  So the text is parsed
+    as the first element of an array that ends with the text's own hash: the
+    hash comes second only if nothing but one value precedes it.
     """
-    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    in_object = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$", "map<string,variant>")
-    return F.when((F.size(in_array) == 1) & (F.size(in_object) == 1), F.try_parse_json(text))
+    own = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), own.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(F.col("_listed"), "$[1]", "long") == own
+    return (records.withColumn("_listed", listed)
+            .withColumn("doc", F.when(whole, F.try_variant_get(F.col("_listed"), "$[0]", "variant"))).drop("_listed"))

@@ -7,10 +7,10 @@ Everything else goes to the quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.sources.broker import drop_redeliveries, parse_whole_json, write_ingested
+from callsift.sources.broker import drop_redeliveries, with_document, write_ingested
 
 RECORD_COLUMNS = [
     "topic", "partition_id", "msg_offset", "tag", "label", "sw_id", "cx_id",
@@ -21,7 +21,7 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _parse(raw: DataFrame) -> DataFrame:
-    records = drop_redeliveries(raw).withColumn("doc", parse_whole_json(F.col("msg_value")))
+    records = with_document(drop_redeliveries(raw))
     d = F.col("doc")
     fields = F.try_variant_get(d, "$.record", "map<string,variant>")
 
@@ -39,26 +39,26 @@ def _parse(raw: DataFrame) -> DataFrame:
     return records.withColumn("fields", fields).withColumn("verdict", verdict)
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
+def _record_columns() -> list[Column]:
     d = F.col("doc")
     empty = F.create_map().cast("map<string,string>")
-    return parsed.filter(F.col("verdict").isNull()).select(
-        "topic", "partition_id", "msg_offset",
+    return [
+        *map(F.col, ("topic", "partition_id", "msg_offset")),
         F.try_variant_get(d, "$.tag", "string").alias("tag"),
         F.try_variant_get(d, "$.label", "string").alias("label"),
-        F.variant_get(d, "$.swId", "string").alias("sw_id"),
+        F.try_variant_get(d, "$.swId", "string").alias("sw_id"),
         F.coalesce(F.try_variant_get(d, "$.icxId", "string"), F.lit("1")).alias("cx_id"),
-        F.variant_get(d, "$.callStackId", "string").alias("call_stack_id"),
+        F.try_variant_get(d, "$.callStackId", "string").alias("call_stack_id"),
         F.try_variant_get(d, "$.fullyQualifiedMethodName", "string").alias("method"),
-        F.transform_values("fields", lambda k, v: F.variant_get(v, "$", "double")).alias("record"),
+        F.transform_values("fields", lambda k, v: F.try_variant_get(v, "$", "double")).alias("record"),
         F.coalesce(F.try_variant_get(d, "$.suspects", "map<string,string>"), empty).alias("suspects"),
-        "broker_ts",
-    )
+        F.col("broker_ts"),
+    ]
 
 
 def ingest_feature_records(raw: DataFrame) -> DataFrame:
     """One typed record per distinct, usable feature-record message."""
-    return _typed(_parse(raw))
+    return _parse(raw).filter(F.col("verdict").isNull()).select(*_record_columns())
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
@@ -74,4 +74,4 @@ def feature_record_rejects(raw: DataFrame) -> DataFrame:
 
 def store_feature_records(raw: DataFrame, folder: str, mode: str = "error") -> tuple[DataFrame, DataFrame]:
     """Write the typed records and the quarantine under ``folder``; returns both as written."""
-    return write_ingested(_parse(raw), _typed, _rejected, folder, mode)
+    return write_ingested(_parse(raw), _record_columns(), _rejected, folder, mode)

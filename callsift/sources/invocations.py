@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callsift.sources.broker import drop_redeliveries, parse_whole_json, write_ingested
+from callsift.sources.broker import drop_redeliveries, with_document, write_ingested
 
 CALL_COLUMNS = [
     "topic", "partition_id", "msg_offset", "sw_id", "cx_id", "call_stack_id",
@@ -80,7 +80,7 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     ``verdict`` is null for a usable call, a reject reason, or 'unparsed'
     when the JVM parser refused the text.
     """
-    records = drop_redeliveries(raw).withColumn("doc", parse_whole_json(F.col("msg_value")))
+    records = with_document(drop_redeliveries(raw))
     d = F.col("doc")
     fields_ok = (
         F.coalesce(_field_type(d, "swid") == "STRING", F.lit(False))
@@ -94,16 +94,17 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     return records.withColumn("verdict", verdict)
 
 
-def typed_calls(parsed: DataFrame) -> DataFrame:
+def call_columns() -> list[Column]:
+    """The typed columns of a usable message."""
     d = F.col("doc")
     params = F.try_variant_get(d, "$.params", "array<variant>")
-    return parsed.filter(F.col("verdict").isNull()).select(
-        "topic", "partition_id", "msg_offset",
-        F.variant_get(d, "$.swid", "string").alias("sw_id"),
+    return [
+        *map(F.col, ("topic", "partition_id", "msg_offset")),
+        F.try_variant_get(d, "$.swid", "string").alias("sw_id"),
         F.try_variant_get(d, "$.cxid", "string").alias("cx_id"),
         F.try_variant_get(d, "$.callStackId", "string").alias("call_stack_id"),
         F.try_variant_get(d, "$.frames", "array<string>").alias("frames"),
-        F.variant_get(d, "$.fullyQualifiedMethodName", "string").alias("method"),
+        F.try_variant_get(d, "$.fullyQualifiedMethodName", "string").alias("method"),
         F.size(params).alias("n_params"),
         params.alias("params"),
         F.coalesce(F.variant_get(d, "$.result", "variant"),
@@ -112,8 +113,12 @@ def typed_calls(parsed: DataFrame) -> DataFrame:
         F.try_variant_get(d, "$.startTime", "bigint").alias("start_ms"),
         F.try_variant_get(d, "$.endTime", "bigint").alias("end_ms"),
         F.try_variant_get(d, "$.tag", "string").alias("tag"),
-        "broker_ts",
-    )
+        F.col("broker_ts"),
+    ]
+
+
+def typed_calls(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("verdict").isNull()).select(*call_columns())
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -136,7 +141,7 @@ def invocation_rejects(raw: DataFrame) -> DataFrame:
 
 def store_invocations(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the call table and the quarantine under ``folder``; returns both as written."""
-    return write_ingested(parse_messages(raw), typed_calls, rejected_records, folder)
+    return write_ingested(parse_messages(raw), call_columns(), rejected_records, folder)
 
 
 def split_invocations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

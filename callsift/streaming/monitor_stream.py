@@ -36,14 +36,14 @@ def monitor_batch_handler(spark: SparkSession, out_dir: str):
         rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         profiled = profiled_calls(calls).withColumn("label", F.lit(None).cast("string"))
         m = MonitorInputs.from_calls(spark, profiled, f"{out_dir}/work/batch={batch_id}")
-        counts = P.learn_counts(m.calls, m.leaves, m.grams)
+        counts = P.learn_counts(m.calls, m.leaves, m.texts)
         moments = P.learn_moments(m.leaves, m.slots)
         prev = store.latest_before(batch_id)
         if prev is not None:
             old_counts, old_moments = store.load(prev)
             known = old_counts.filter(F.col("kind") == "context").select(*CONTEXT)
             scored = m.calls.join(known, CONTEXT, "left_semi")
-            records = FE.feature_records(scored, m.slots, m.leaves, m.grams, FE.Profile(old_counts, old_moments))
+            records = FE.feature_records(scored, m.slots, m.leaves, m.texts, FE.Profile(old_counts, old_moments))
             records.write.mode("overwrite").parquet(f"{out_dir}/feature_records/batch={batch_id}")
             counts = P.merge_counts(old_counts, counts)
             moments = P.merge_moments(_without_rarity(old_moments), moments)
@@ -51,7 +51,7 @@ def monitor_batch_handler(spark: SparkSession, out_dir: str):
         else:
             old_rarity = None
         counts_now = FE.Profile(counts, moments)
-        rarity = P.rarity_moments(FE.rarest_gram(m.slots, m.grams, counts_now))
+        rarity = P.rarity_moments(FE.rarest_gram(m.slots, m.texts, counts_now))
         if old_rarity is not None:
             rarity = P.merge_moments(old_rarity, rarity)
         store.save(batch_id, counts, moments.unionByName(rarity))

@@ -13,7 +13,7 @@ NEW = [{"name": "abc", "qty": 2}, {"name": "abc'--x", "qty": 50, "admin": True}]
 @pytest.fixture(scope="module")
 def fitted(spark):
     m = call_inputs(spark, FIT)
-    return m, FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
+    return m, FE.fit_profile(m.calls, m.slots, m.leaves, m.texts)
 
 
 def test_profile_counts_and_moments(spark, fitted):
@@ -33,7 +33,7 @@ def test_profile_counts_and_moments(spark, fitted):
 def test_worked_feature_records(spark, fitted):
     _, prof = fitted
     new = call_inputs(spark, NEW, start=10)
-    recs = {r.msg_offset: r for r in FE.feature_records(new.calls, new.slots, new.leaves, new.grams, prof).collect()}
+    recs = {r.msg_offset: r for r in FE.feature_records(new.calls, new.slots, new.leaves, new.texts, prof).collect()}
     normal, attack = recs[10], recs[11]
     assert normal.record == pytest.approx({
         "p0_length_variation": 0.641243, "p0_path_min_f": 1.0, "p0_min_if1_variation": 1.0,
@@ -49,14 +49,14 @@ def test_worked_feature_records(spark, fitted):
 
 def test_rarest_gram_picks_lowest_count_not_ratio(spark, fitted):
     m, prof = fitted
-    rg = FE.rarest_gram(m.slots, m.grams, prof).filter((F.col("msg_offset") == 0) & (F.col("size") == 1)).collect()
+    rg = FE.rarest_gram(m.slots, m.texts, prof).filter((F.col("msg_offset") == 0) & (F.col("size") == 1)).collect()
     assert [(r.gram, r.f) for r in rg] == [("c", 0.75)]
 
 
 def test_string_and_number_arguments_get_their_features(spark):
     m = call_inputs(spark, ["a", "bb", "a", True], method="public void shop.X.f(java.lang.String)")
-    prof = FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
-    recs = FE.feature_records(m.calls, m.slots, m.leaves, m.grams, prof).collect()
+    prof = FE.fit_profile(m.calls, m.slots, m.leaves, m.texts)
+    recs = FE.feature_records(m.calls, m.slots, m.leaves, m.texts, prof).collect()
     keys = {r.msg_offset: set(r.record) for r in recs}
     assert keys[0] == {"p0_min_if1_variation", "p0_min_if3_variation", "p0_length_variation"}
     assert keys[3] == set()
@@ -77,8 +77,8 @@ def test_split_batches_merge_to_one_fit(spark):
     whole = call_inputs(spark, payloads)
     a = call_inputs(spark, payloads[:12])
     b = call_inputs(spark, payloads[12:], start=12)
-    counts = P.merge_counts(P.learn_counts(a.calls, a.leaves, a.grams), P.learn_counts(b.calls, b.leaves, b.grams))
-    direct = P.learn_counts(whole.calls, whole.leaves, whole.grams)
+    counts = P.merge_counts(P.learn_counts(a.calls, a.leaves, a.texts), P.learn_counts(b.calls, b.leaves, b.texts))
+    direct = P.learn_counts(whole.calls, whole.leaves, whole.texts)
     key = ["kind", "path", "gram", "n"]
     assert sorted(map(tuple, counts.select(*key).collect()), key=str) == \
         sorted(map(tuple, direct.select(*key).collect()), key=str)
@@ -90,13 +90,13 @@ def test_split_batches_merge_to_one_fit(spark):
 
 def test_stored_fit_gives_the_same_records(spark, tmp_path):
     m = call_inputs(spark, FIT + NEW)
-    direct = FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
-    stored = FE.fit_and_store(m.calls, m.slots, m.leaves, m.grams, str(tmp_path / "fit"))
+    direct = FE.fit_profile(m.calls, m.slots, m.leaves, m.texts)
+    stored = FE.fit_and_store(m.calls, m.slots, m.leaves, m.texts, str(tmp_path / "fit"))
     assert stored.rarest is not None
 
     def records(prof):
         return {r.msg_offset: (r.record, r.suspects)
-                for r in FE.feature_records(m.calls, m.slots, m.leaves, m.grams, prof).collect()}
+                for r in FE.feature_records(m.calls, m.slots, m.leaves, m.texts, prof).collect()}
     a, b = records(direct), records(stored)
     assert a.keys() == b.keys()
     for key in a:
@@ -108,5 +108,5 @@ def test_a_deviation_of_exactly_one_does_not_count_as_more(spark):
     from builders import call_inputs
     from callsift.operators.features import string_length_variation
     m = call_inputs(spark, [{"s": "x" * n} for n in (8, 8, 9, 9)])
-    profile = FE.fit_profile(m.calls, m.slots, m.leaves, m.grams)
+    profile = FE.fit_profile(m.calls, m.slots, m.leaves, m.texts)
     assert {r.z for r in string_length_variation(m.slots, m.leaves, profile).collect()} == {0.5}

@@ -61,10 +61,10 @@ def test_text_after_the_object_is_malformed(spark):
 def test_only_whole_json_texts_are_parsed(spark):
     from pyspark.sql import functions as F
 
-    from callsift.sources.broker import parse_whole_json
+    from callsift.sources.broker import with_document
     # Made-up damage: a second value, stray brackets or text behind a complete one.
     good = ['{}', ' {"a": [1, {"b": 2}]} ', '[1]', '5', '"x"', '{"a":"}{"}']
     bad = ['{}{}', '{} }', '{},{}', '{} x', '{}\n{}', '{}],[{}', '{}]', '{', '', '1,"w":2']
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
-    got = {r.t: r.ok for r in df.select("t", parse_whole_json(F.col("t")).isNotNull().alias("ok")).collect()}
+    got = {r.t: r.ok for r in with_document(df, "t").select("t", F.col("doc").isNotNull().alias("ok")).collect()}
     assert got == {t: True for t in good} | {t: False for t in bad}

@@ -36,7 +36,7 @@ def tables(spark, tmp_path_factory) -> str:
 
 def test_ingest_writes_calls_and_quarantine(spark, tables, tmp_path):
     store_invocations(spark.read.parquet(f"{tables}/inv_log.parquet"), str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/records").count() == len(AMOUNTS) + 2
+    assert spark.read.parquet(f"{tmp_path}/log/usable=true").count() == len(AMOUNTS) + 2
     written = spark.read.parquet(f"{tmp_path}/quarantine").orderBy("msg_offset").collect()
     assert [r.reason for r in written] == ["malformed", "missing_field", "null"]
     assert monitor.ingest_invocations(spark, tables).count() == len(AMOUNTS) + 2
@@ -45,7 +45,7 @@ def test_ingest_writes_calls_and_quarantine(spark, tables, tmp_path):
 
 def test_feature_ingest_writes_records_and_quarantine(spark, tables, tmp_path):
     store_feature_records(spark.read.parquet(f"{tables}/frc_log.parquet"), str(tmp_path))
-    assert {r.msg_offset for r in spark.read.parquet(f"{tmp_path}/records").collect()} == {0, 1}
+    assert {r.msg_offset for r in spark.read.parquet(f"{tmp_path}/log/usable=true").collect()} == {0, 1}
     reasons = {2: "missing_field", 3: "not_object", 4: "malformed", 5: "null", 6: "bad_record"}
     assert {r.msg_offset: r.reason for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == reasons
     assert {r.msg_offset: r.reason for r in analyzer.feature_record_rejects(spark, tables).collect()} == reasons
@@ -93,3 +93,10 @@ def test_analyzer_stream_scores_evicts_and_restarts(spark, tmp_path):
     quarantined = [spark.read.parquet(f"{out}/ingested/batch={r.batch_id}/quarantine").where(F.col("reason") == "malformed").count()
                    for r in (first[0], second, third)]
     assert quarantined == [1, 1, 1]
+
+
+def test_a_query_builds_only_what_it_uses(spark, tables):
+    spark.sparkContext.setJobGroup("plan", "plans without running")
+    counts = monitor.context_counts(spark, tables)
+    assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("plan"))
+    assert counts.collect()

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from builders import call_inputs
+from callsift.operators.payload import char_grams
 
 
 def test_worked_flattening(spark):
@@ -11,7 +12,7 @@ def test_worked_flattening(spark):
     assert leaves == [("p0_id", "p0_id", "string"), ("p0_items_0_q", "p0_items_q", "number"),
                       ("p0_items_1_q", "p0_items_q", "number"), ("p0_items_2_q", "p0_items_q", "number"),
                       ("p0_ok", "p0_ok", "boolean")]
-    grams = sorted((r.size, r.gram) for r in m.grams.collect())
+    grams = sorted((r.size, r.gram) for r in char_grams(m.texts).collect())
     assert grams == [(1, "a"), (1, "b"), (3, "ab"), (3, "b")]
 
 
@@ -32,7 +33,7 @@ def test_compact_length_of_exponent_and_decimal_numbers(spark):
 def test_grams_keep_short_tails_and_code_points(spark):
     m = call_inputs(spark, ["abcd", "a😀b", ""])
     got = {}
-    for r in m.grams.collect():
+    for r in char_grams(m.texts).collect():
         got.setdefault((r.msg_offset, r.size), set()).add(r.gram)
     assert got[(0, 3)] == {"abc", "bcd", "cd", "d"}
     assert got[(1, 1)] == {"a", "😀", "b"}
@@ -42,7 +43,7 @@ def test_grams_keep_short_tails_and_code_points(spark):
 def test_observations_count_repeats_once(spark):
     from callsift.operators.payload import observations
     m = call_inputs(spark, [{"items": [{"q": 2}, {"q": 2}, {"q": 5}]}])
-    obs = observations(m.slots, m.leaves, m.grams)
+    obs = observations(m.slots, m.leaves, m.texts)
     nums = sorted(r.value for r in obs.filter(F.col("kind") == "number").collect())
     assert nums == [2.0, 5.0]
 
@@ -59,7 +60,7 @@ def test_observations_are_a_set(spark):
     from callsift.operators.payload import observations
     m = call_inputs(spark, [{"items": [{"q": 2, "s": "ab"}, {"q": 2, "s": "ab"}, {"q": 5, "s": "c"}], "t": "ab"},
                             {"items": []}])
-    obs = observations(m.slots, m.leaves, m.grams)
+    obs = observations(m.slots, m.leaves, m.texts)
     rows = [tuple(r) for r in obs.collect()]
     assert len(rows) == len(set(rows))
     kinds = {}

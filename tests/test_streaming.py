@@ -44,7 +44,7 @@ def batch_profile(spark, rows):
     calls = profiled_calls(ingest_invocations(spark.createDataFrame(rows, BROKER_ENVELOPE))) \
         .withColumn("label", F.lit(None).cast("string"))
     m = MonitorInputs.from_calls(spark, calls)
-    counts = P.learn_counts(m.calls, m.leaves, m.grams)
+    counts = P.learn_counts(m.calls, m.leaves, m.texts)
     moments = P.learn_moments(m.leaves, m.slots)
     c = counts.select("call_stack_id", "kind", "path", "gram", "n", F.lit(None).cast("double").alias("mean"),
                       F.lit(None).cast("double").alias("sd"))
