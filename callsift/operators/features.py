@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.scoring import SUSPECT_Z, zscore
@@ -74,11 +74,13 @@ def rarest_gram(slots: DataFrame, texts: DataFrame, profile: Profile) -> DataFra
     size has f = 1 and null gram columns.  Texts that many calls share are
     looked up once.
     """
-    gc = gram_count_table(profile)
+    # Sorting and comparing two numbers is far cheaper than six texts.
+    place = {"_g1": F.xxhash64(*CONTEXT, "agg_path", "size", "gram"), "_g2": F.xxhash64("gram", "size", "agg_path", *CONTEXT)}
+    gc = gram_count_table(profile).withColumns(place).select(*place, "_gn")
     apc = profile.count_kind("agg_path", "agg_path").select(*CONTEXT, "agg_path", F.col("n").alias("_an"))
     grams = char_grams(texts.select(*CONTEXT, "agg_path", "texts", "text_key").distinct())
     # Gram counts grow with the data: never broadcast them, whatever the estimate says.
-    cand = grams.join(gc.hint("merge"), CONTEXT + ["agg_path", "size", "gram"], "left")
+    cand = grams.withColumns(place).select("text_key", "size", "gram", *place).join(gc.hint("merge"), [*place], "left")
     rarest = cand.groupBy("text_key", "size").agg(F.min(F.struct(F.coalesce("_gn", F.lit(0)).alias("_gn"), "gram")).alias("_r"))
     best = (texts.select(*SLOT_KEY, "agg_path", "text_key").join(rarest, "text_key")
             .groupBy(*SLOT_KEY, "size").agg(F.min(F.struct("_r._gn", "agg_path", "_r.gram")).alias("_b")))
@@ -101,11 +103,22 @@ def rarity_variation(rarest: DataFrame, profile: Profile) -> DataFrame:
                     zscore(F.col("f"), F.col("_mean"), F.col("_sd")).alias("z"))
 
 
-def _max_leaf_variation(slots: DataFrame, leaves: DataFrame, stats: DataFrame, kind: str, x: Column) -> DataFrame:
+def leaf_variations(leaves: DataFrame, profile: Profile) -> DataFrame:
+    """(call id, agg_path, z) of every number and string length, against its path in the same context."""
+    def of_kind(kind: str, stats: str, x: Column) -> DataFrame:
+        return _scored_leaves(leaves, profile.moment_kind(stats, "agg_path"), kind, x).select(*CALL_ID, "agg_path", F.col("_z").alias("z"))
+    return (of_kind("number", "number", F.col("num"))
+            .unionByName(of_kind("string", "string_length", F.length("str").cast("double"))))
+
+
+def _scored_leaves(leaves: DataFrame, stats: DataFrame, kind: str, x: Column) -> DataFrame:
     st = stats.select(*CONTEXT, "agg_path", F.col("mean").alias("_mean"), F.col("sd").alias("_sd"))
-    scored = (leaves.filter(F.col("kind") == kind).join(st, CONTEXT + ["agg_path"], "left")
-              .withColumn("_z", zscore(x, F.col("_mean"), F.col("_sd"))))
-    best = scored.groupBy(*SLOT_KEY).agg(F.min(F.struct((-F.col("_z")).alias("nz"), "agg_path")).alias("_b"))
+    return (leaves.filter(F.col("kind") == kind).join(st, CONTEXT + ["agg_path"], "left")
+            .withColumn("_z", zscore(x, F.col("_mean"), F.col("_sd"))))
+
+
+def _max_leaf_variation(slots: DataFrame, leaves: DataFrame, stats: DataFrame, kind: str, x: Column) -> DataFrame:
+    best = _scored_leaves(leaves, stats, kind, x).groupBy(*SLOT_KEY).agg(F.min(F.struct((-F.col("_z")).alias("nz"), "agg_path")).alias("_b"))
     j = slots.select(*SLOT_KEY_FSET).join(best, SLOT_KEY, "left")
     top = -F.col("_b.nz")
     return j.select(*SLOT_KEY_FSET,
@@ -208,6 +221,10 @@ def feature_entries(slots: DataFrame, leaves: DataFrame, texts: DataFrame, profi
     return out
 
 
+def no_entries(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "topic string, partition_id int, msg_offset long, name string, value double, skey string, sval string")
+
+
 RECORD_HEAD = CALL_ID + CONTEXT + ["method", "tag", "label"]
 
 

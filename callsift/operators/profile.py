@@ -112,6 +112,12 @@ def rarity_moments(rarest: DataFrame) -> DataFrame:
                         F.col("slot").alias("path"), "n", "mean", "sd", "total")
 
 
+def no_moments(spark: SparkSession) -> DataFrame:
+    """The moments of a profile that has learned nothing."""
+    texts = ", ".join(f"{c} string" for c in [*CONTEXT, "kind", "path"])
+    return spark.createDataFrame([], f"{texts}, n long, mean double, sd double, total double")
+
+
 def merge_counts(a: DataFrame, b: DataFrame) -> DataFrame:
     """Additive upsert of two count tables; a key missing on one side counts 0."""
     return (a.select(*COUNT_COLUMNS).unionByName(b.select(*COUNT_COLUMNS))
@@ -149,12 +155,12 @@ def pool_moments(moments: DataFrame, keys: list[str]) -> DataFrame:
     """Pool any number of moment rows per key (e.g. over instances)."""
     g = moments.groupBy(*keys).agg(
         F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
-        F.sum(F.col("n") * F.col("sd") * F.col("sd")).alias("_within"))
+        F.sum(F.col("n") * F.col("sd") * F.col("sd")).alias("_within"), F.sum("total").alias("total"))
     spread = moments.select(*keys, F.col("n").alias("_ni"), F.col("mean").alias("_mi")) \
                     .join(g.select(*keys, F.col("mean").alias("_m")), keys) \
                     .groupBy(*keys).agg(F.sum(F.col("_ni") * (F.col("_mi") - F.col("_m")) ** 2).alias("_between"))
     return g.join(spread, keys).select(
-        *keys, "n", "mean", F.sqrt((F.col("_within") + F.col("_between")) / F.col("n")).alias("sd"))
+        *keys, "n", "mean", F.sqrt((F.col("_within") + F.col("_between")) / F.col("n")).alias("sd"), "total")
 
 
 def profile_report(counts: DataFrame, moments: DataFrame) -> DataFrame:

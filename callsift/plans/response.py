@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators import profile as P
+from callsift.operators import replay as RE
 from callsift.operators import response as R
+from callsift.operators.features import Profile, leaf_variations
+from callsift.operators.prepare import label_requests, profiled_calls
 from callsift.plans.common import MonitorInputs, feature_record_table, inputs_of, stored_calls
 from callsift.session import fresh_output_dir
 from callsift.sources import alarms as A
@@ -40,6 +43,24 @@ def build_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn_signatures(spark, tables_dir, calls, fresh_output_dir(spark, "signatures"))
 
 
+def run_effector_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Report, per alarm key, what protection would have blocked; the blocked calls and the paths that blocked them go to ``out_dir``."""
+    alarms = A.decoded_alarms(read_table(spark, tables_dir, "alarm_log"))
+    requests = read_table(spark, tables_dir, "requests")
+    label_requests(profiled_calls(stored_calls(spark, tables_dir)[0]), requests).write.parquet(f"{out_dir}/calls")
+    m = MonitorInputs(spark.read.parquet(f"{out_dir}/calls"))
+    m.leaves.write.parquet(f"{out_dir}/leaves")
+    m.leaves = spark.read.parquet(f"{out_dir}/leaves")
+    profile = Profile(m.leaves.limit(0), P.learn_moments(m.leaves, m.slots))
+    covered = RE.covered_calls(m.calls, alarms)
+    RE.blocked_calls(covered, leaf_variations(m.leaves, profile), alarms).write.parquet(f"{out_dir}/blocked")
+    return RE.replay_report(alarms, covered, spark.read.parquet(f"{out_dir}/blocked"))
+
+
+def effector_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_effector_replay(spark, tables_dir, fresh_output_dir(spark, "effector-replay"))
+
+
 def signature_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signatures as one document per method, as the protection agents read them; also written as JSON."""
     return R.signature_documents(build_signatures(spark, tables_dir))

@@ -139,9 +139,9 @@ def invocation_rejects(raw: DataFrame) -> DataFrame:
     return rejected_records(parse_messages(raw))
 
 
-def store_invocations(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def store_invocations(raw: DataFrame, folder: str, mode: str = "error") -> tuple[DataFrame, DataFrame]:
     """Write the call table and the quarantine under ``folder``; returns both as written."""
-    return write_ingested(parse_messages(raw), call_columns(), rejected_records, folder)
+    return write_ingested(parse_messages(raw), call_columns(), rejected_records, folder, mode)
 
 
 def split_invocations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

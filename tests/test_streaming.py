@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import message
+from callsift.operators import features as FE
 from callsift.operators import profile as P
 from callsift.operators import response as R
 from callsift.plans.common import MonitorInputs
@@ -14,9 +15,10 @@ from callsift.operators.prepare import profiled_calls
 from callsift.sources.alarms import decoded_alarms
 from callsift.sources.feature_records import ingest_feature_records
 from callsift.sources.invocations import ingest_invocations
-from callsift.sources.tables import ALARM_LOG, BROKER_ENVELOPE
+from callsift.sources.tables import ALARM_LOG, BROKER_ENVELOPE, REQUESTS
 from callsift.streaming.effector_registry import run_effector_registry
 from callsift.streaming.executor_stream import run_executor_stream
+from callsift.streaming.monitor_periods import run_monitor_periods
 from callsift.streaming.monitor_stream import run_monitor_stream
 from callsift.streaming.planner_stream import run_planner_stream
 from callsift.streaming.state import DeltaTable
@@ -124,6 +126,31 @@ def test_executor_raises_the_same_alarms_in_any_batches(spark, tmp_path):
     assert {(r.topic, r.key) for r in published.collect()} == {("Alarms/S", f"{c}.{m}.{i}") for c, m, i in want}
 
 
+def test_periods_are_scored_by_earlier_ones_in_any_layout(spark, tmp_path):
+    def at(rows, week):
+        return [(*row[:5], datetime.datetime(2026, 3, 2 + 7 * week, tzinfo=datetime.timezone.utc)) for row in rows]
+
+    weeks = [at(inv_rows(0, 9, "1"), 0), at(inv_rows(20, 7, "1") + inv_rows(40, 5, "2"), 1), at(inv_rows(60, 6, "1") + inv_rows(80, 6, "2"), 2)]
+    requests = spark.createDataFrame([], REQUESTS)
+    told = lambda df: {r.msg_offset: (r.batch, {k: round(v, 6) for k, v in r.record.items()}, r.suspects) for r in df.collect()}
+    # All messages at once, with copies and one that is no JSON.
+    write(spark, weeks[2] + weeks[0] + weeks[1] + weeks[0][:3] + at([("INV/t", 0, 99, "1", "{", None)], 1), BROKER_ENVELOPE, tmp_path / "all")
+    once = told(run_monitor_periods(spark, str(tmp_path / "all"), requests, str(tmp_path / "once")))
+    assert {i: batch for i, (batch, *_) in once.items()} == {**{i: 1 for i in range(20, 27)}, **{i: 2 for i in [*range(60, 66), *range(80, 86)]}}
+    # The last week first; the others come later, in parts.
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    write(spark, weeks[0][:4] + weeks[2], BROKER_ENVELOPE, src / "a")
+    assert set(told(run_monitor_periods(spark, str(src), requests, out))) == set(range(60, 66))
+    write(spark, weeks[1] + weeks[0][2:], BROKER_ENVELOPE, src / "b")
+    assert told(run_monitor_periods(spark, str(src), requests, out)) == once
+    # The second week's records are those of a profile fitted on the first.
+    calls = lambda rows: profiled_calls(ingest_invocations(spark.createDataFrame(rows, BROKER_ENVELOPE))).withColumn("label", F.lit(None).cast("string"))
+    first, second = (MonitorInputs.from_calls(spark, calls(rows)) for rows in (weeks[0], weeks[1][:7]))
+    fitted = FE.fit_profile(first.calls, first.slots, first.leaves, first.texts)
+    want = FE.feature_records(second.calls, second.slots, second.leaves, second.texts, fitted).withColumn("batch", F.lit(1))
+    assert told(want) == {i: r for i, r in once.items() if r[0] == 1}
+
+
 def test_merged_deltas_equal_one_table(spark, tmp_path):
     total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
     table = DeltaTable(spark, str(tmp_path / "t"), total, compact_every=3)
