@@ -178,7 +178,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def told_payload(value: Column, head: Column) -> tuple[Column, Column]:
     """Size and digest of the payload behind a header, or those that a revisit record states."""
-    length = header(head, "Content-Length", "[0-9]{1,9}").cast("int")
+    # A text holds at most 2^31 - 1 bytes.
+    length = F.least(header(head, "Content-Length", "[0-9]{1,18}").cast("long"), F.lit(2**31 - 1)).cast("int")
     payload = F.substring(value.cast("binary"), F.octet_length(head) + len(GAP) + 1, length)
     revisit = header(head, "WARC-Type") == "revisit"
     return (F.when(revisit, header(head, "X-Payload-Length", "[0-9]{1,18}").cast("long")).otherwise(F.octet_length(payload)).cast("long").alias("payload_bytes"),
