@@ -8,6 +8,8 @@ every document and version that holds the content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +26,55 @@ RULES = (
     ("access", r"AKIA[A-Z0-9]{16,}", None),
     ("hex", r"[0-9a-f]{24,}", None),
 )
+#: Elements of an array that are worked on together.
+BLOCK = 256
 FINDINGS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements; the last may be shorter."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(BLOCK)), lambda at: F.slice(values, at + 1, BLOCK))
+
+
+def before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of 0 and all numbers before each one in the array.
+
+    Growing an array copies it, so results grow within blocks, and so do the
+    blocks' own totals: a text with very many secrets takes no square time.
+    """
+
+    def scan(numbers: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(numbers, begin, lambda state, number: F.struct(
+            combine(state["total"], number).alias("total"), F.concat(state["before"], F.array(state["total"])).alias("before")))
+
+    def joined(scanned: Column) -> Column:
+        starts = scan(F.transform(scanned, lambda block: block["total"]))["before"]
+        return F.flatten(F.zip_with(scanned, starts, lambda block, start: F.transform(block["before"], lambda number: combine(start, number))))
+
+    return let(F.transform(blocks(values), scan), joined)
+
+
 def matches(text: Column, kind: int, pattern: str, wanted: str | None) -> Column:
     """(start, kind, end) of all matches, in code points, end exclusive."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # Between its matches and after the last, a text splits into one part more than it has matches.
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    nothing = F.array().cast(FINDINGS)
+    parts = F.zip_with(F.split(text, pattern, -1), found, lambda before, match: F.struct(
+        F.char_length(before).alias("gap"), F.coalesce(F.char_length(match), F.lit(0)).alias("length"),
+        (match.rlike(wanted) if wanted else match.isNotNull()).alias("good")))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["before"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        spans = F.concat(state["spans"], F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))))
-        good = part["match"].rlike(wanted) if wanted else part["match"].isNotNull()
-        return F.struct(end.alias("at"), F.when(good, spans).otherwise(state["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        at = before_each(F.transform(parts, lambda part: part["gap"] + part["length"]), lambda a, b: a + b)
+        spans = F.zip_with(parts, at, lambda part, at: F.when(part["good"], F.struct(
+            (at + part["gap"]).alias("start"), F.lit(kind).alias("kind"), (at + part["gap"] + part["length"]).alias("end"))))
+        return F.filter(spans, lambda span: span.isNotNull())
 
-    begin = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, begin, step, lambda state: state["spans"])).otherwise(nothing)
+    return F.when(text.rlike(pattern), let(parts, placed)).otherwise(F.array()).cast(FINDINGS)
 
 
 def find_secrets(text: Column) -> Column:
@@ -91,15 +124,20 @@ def secrets_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redact(text: Column, findings: Column, mask: str = "[secret]") -> Column:
     """The text with every found span, overlapping ones together, replaced by ``mask``."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        done = F.when(span["start"] >= state["at"], F.concat(state["done"], before, F.lit(mask))).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
-
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(findings.isNull(), text).otherwise(F.aggregate(findings, begin, step, rest))
+    reached = before_each(F.transform(findings, lambda span: span["end"]), F.greatest)
+    # What stays is the text from where earlier spans end to where a span that overlaps none of them starts.
+    kept = F.filter(F.zip_with(findings, reached, lambda span, at: F.struct(at.alias("start"), span["start"].alias("end"))),
+                    lambda part: part["end"] >= part["start"])
+
+    def cut(block: Column) -> Column:
+        """Parts of the text; a substring is sought from the start, so they are cut out of their block's own text."""
+        first = F.get(block, 0)["start"]
+        own = F.substring(text, first + 1, F.get(block, F.size(block) - 1)["end"] - first)
+        return let(own, lambda own: F.transform(block, lambda part: F.substring(own, part["start"] - first + 1, part["end"] - part["start"])))
+
+    rest = F.substring(text, F.array_max(F.transform(findings, lambda span: span["end"])) + 1, F.length(text))
+    masked = let(kept, lambda kept: F.array_join(F.concat(F.flatten(F.transform(blocks(kept), cut)), F.array(rest)), mask))
+    return F.when(F.size(findings) > 0, masked).otherwise(text)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
