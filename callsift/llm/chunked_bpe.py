@@ -66,6 +66,16 @@ def chunk_ends(text: str) -> list[int]:
     return ends
 
 
+def joinable(ends: list[int], starts: np.ndarray) -> list[int]:
+    """The ends behind which a piece starts before the next end.
+
+    Chunks that a single long piece spans, such as a run of one letter, stay
+    together, so that the piece is encoded once and not again at every cut.
+    """
+    before = np.searchsorted(starts, ends)
+    return [end for end, more in zip(ends, np.diff(before) > 0, strict=False) if more] + ends[-1:]
+
+
 def open_end(pieces: list[str]) -> str:
     """What of a chunk's end more text can change: the last piece, or a contraction cut in two."""
     return "".join(pieces[-2:]) if len(pieces) > 1 and pieces[-2] == "'" else pieces[-1]
@@ -126,10 +136,11 @@ class ChunkEncoder:
                 return None
 
     def _plain(self, text: str) -> bytes:
-        if piece_starts(text) is None:
+        starts = piece_starts(text)
+        if starts is None:
             return self.tool.packed(self.tool.pieces(text))
         ids, last, begin = bytearray(), "", 0
-        for end in chunk_ends(text):
+        for end in joinable(chunk_ends(text), starts):
             chunk, begin = text[begin:end], end
             own, tail = self._chunk(chunk)
             if not last:
