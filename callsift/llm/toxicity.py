@@ -9,9 +9,11 @@ counts for neither.  A word's evidence is the difference of its two
 log-likelihoods divided by its length, and a document is as toxic as its
 most toxic word: one insult in a long text stays visible.
 
-Every labelled training document is counted.  The learned table is bounded:
-it keeps the ``max_runs`` most frequent character runs, which is what the
-workers receive.
+Every labelled training document and every character run is counted.  Up to
+``SENT_RUNS`` runs, the models are sent to the workers.  Beyond that they stay
+a table: each distinct word of the texts is judged once by joins with it, the
+words of most texts are sent to the workers, and texts meet the others by
+another join.  Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -22,14 +24,18 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.session import fresh_output_dir
 from callsift.sources.tables import read_table
 
 #: Characters in the longest run, and what is taken off each count for unseen ones.
 ORDER, DISCOUNT = 5, 0.75
-MAX_RUNS = 500_000
+#: Character runs up to which the models are sent to the workers, and words that are sent where they are not.
+SENT_RUNS, SENT_WORDS = 500_000, 500_000
+#: Parts into which the words that hold one character run are spread.
+SPREAD = 32
 #: Evidence per character, in nats, at which a text is as likely toxic as not, and how fast the score turns there.
 EVEN_EVIDENCE, STEEPNESS = 1.3, 6.0
 TOXIC_SCORE = 0.7
@@ -146,20 +152,131 @@ def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
-def learn(labelled: DataFrame, max_runs: int = MAX_RUNS) -> SpellingModels:
-    """Both models from all rows of (text, toxic); rows whose ``toxic`` is null teach nothing."""
-    counts = (labelled.where(F.col("toxic").isNotNull()).select("text", "toxic")
-              .mapInArrow(count_runs, "run string, toxic long, ordinary long")
-              .groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    kept = counts.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "run").limit(max_runs)
-    return SpellingModels([tuple(row) for row in kept.toLocalIterator()])
+def learn(labelled: DataFrame, sent_runs: int = SENT_RUNS) -> SpellingModels | DataFrame:
+    """Both models from all rows of (text, toxic); rows whose ``toxic`` is null teach nothing.
 
+    More than ``sent_runs`` character runs stay a table of (run, toxic, ordinary).
+    """
+    counts = stored(labelled.where(F.col("toxic").isNotNull()).select("text", "toxic")
+                    .mapInArrow(count_runs, "run string, toxic long, ordinary long")
+                    .groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    return counts if counts.count() > sent_runs else SpellingModels([tuple(row) for row in counts.toLocalIterator()])
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    folder = fresh_output_dir(rows.sparkSession, "toxicity")
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def context(run: Column) -> Column:
+    return F.substring(run, F.lit(1), F.char_length(run) - 1)
+
+
+def shorter(run: Column) -> Column:
+    return F.substring(run, 2, ORDER)
+
+
+def backoffs(wanted: DataFrame, longer: DataFrame, length: int, alphabet: int) -> DataFrame:
+    """(run, backoff): the shared chance of each wanted run of ``length`` characters; ``longer`` are learned runs of one more."""
+    run = F.col("run")
+    shared = longer.groupBy(shorter(run).alias("run")).agg(F.count("*").alias("shared"))
+    followed = shared.groupBy(context(run).alias("context")).agg(F.sum("shared").alias("seen"), F.count("*").alias("kinds"))
+    if length == 1:
+        below = wanted.withColumn("below", F.lit(1 / alphabet))
+    else:
+        tails = backoffs(wanted.select(shorter(run).alias("run")).distinct(), shared.select("run"), length - 1, alphabet)
+        below = wanted.join(tails.select(run.alias("tail"), F.col("backoff").alias("below")), shorter(run) == F.col("tail"))
+    chance = (F.greatest(F.coalesce("shared", F.lit(0)) - DISCOUNT, F.lit(0)) + DISCOUNT * F.col("kinds") * F.col("below")) / F.col("seen")
+    return (below.join(shared, "run", "left").join(followed, context(run) == F.col("context"), "left")
+            .select("run", F.coalesce(chance, "below").alias("backoff")))
 
-def score_toxicity(docs: DataFrame, models: SpellingModels) -> DataFrame:
+
+def run_ratios(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """(run, ratio): toxic minus ordinary log-likelihood of the last character of each distinct wanted run."""
+    run = F.col("run")
+    alphabet = counts.select(F.substring(run, ORDER, 1)).distinct().count() + 1
+    contexts = counts.groupBy(context(run).alias("context")).agg(*(
+        column for side in ("toxic", "ordinary")
+        for column in (F.sum(side).alias(f"{side}_seen"), F.count_if(F.col(side) > 0).alias(f"{side}_kinds"))))
+    tails = backoffs(wanted.select(shorter(run).alias("run")).distinct(), counts.select("run"), ORDER - 1, alphabet)
+
+    def chance(side: str) -> Column:
+        seen = F.col(f"{side}_seen")
+        count = F.greatest(F.coalesce(side, F.lit(0)) - DISCOUNT, F.lit(0))
+        return F.when(seen > 0, (count + DISCOUNT * F.col(f"{side}_kinds") * F.col("backoff")) / seen).otherwise(F.col("backoff"))
+
+    # A context that neither class has shown speaks for neither.
+    return (wanted.join(contexts, context(run) == F.col("context")).join(counts, "run", "left")
+            .join(tails.withColumnRenamed("run", "tail"), shorter(run) == F.col("tail"))
+            .select("run", F.ln(chance("toxic") / chance("ordinary")).alias("ratio")))
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of one task's texts and in how many of them each occurs."""
+    found: Counter[str] = Counter()
+    for batch in batches:
+        for text in batch["text"].to_pylist():
+            found.update(set(words(text)))
+        if len(found) > MAX_WORDS:
+            yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "texts": pa.array(found.values(), pa.int64())})
+            found.clear()
+    yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "texts": pa.array(found.values(), pa.int64())})
+
+
+def judged_words(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """(word, texts, evidence) of every distinct word of the texts."""
+    found = stored(docs.select("text").mapInArrow(count_words, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts")))
+    padded = F.concat(F.lit("^" * (ORDER - 1)), "word", F.lit("$"))
+    held = F.transform(F.sequence(F.lit(1), F.char_length("word") + 1), lambda at: F.substring(padded, at, F.lit(ORDER)))
+    spelled = found.select("word", F.explode(held).alias("run"), F.pmod(F.hash("word"), F.lit(SPREAD)).alias("part"))
+    ratios = run_ratios(spelled.select("run").distinct(), counts)
+    spread = ratios.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    evidence = spelled.join(spread, ["run", "part"]).groupBy("word").agg((F.sum("ratio") / (F.char_length("word") + 1)).alias("evidence"))
+    return found.join(evidence, "word", "left").select("word", "texts", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
+
+
+def scored_by_joins(docs: DataFrame, counts: DataFrame, sent_words: int = SENT_WORDS) -> DataFrame:
+    """(doc, score): every row as a struct with its score, from models that are too large to send.
+
+    The ``sent_words`` words of most texts are sent, so each word left to the
+    join occurs in few texts.
+    """
+    judged = stored(judged_words(docs, counts))
+    common = judged.orderBy(F.desc("texts"), "word").limit(sent_words).select("word", "evidence")
+    shared = docs.sparkSession.sparkContext.broadcast({word: evidence for word, evidence in common.toLocalIterator()})
+
+    def divided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            best, rare = [], []
+            for text in batch["text"].to_pylist():
+                found = set(words(text))
+                best.append(max((known[word] for word in found if word in known), default=None))
+                rare.append([word for word in found if word not in known])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["content"], pa.array(best, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
+                ["id", "content", "evidence", "rare"])
+
+    content = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    texts = stored(docs.select(F.col("doc_id").cast("long").alias("id"), content.alias("content"), "text")
+                   .mapInArrow(divided, "id long, content string, evidence double, rare array<string>"))
+    met = texts.select("id", "content", F.explode("rare").alias("word")).join(judged.select("word", "evidence").hint("merge"), "word")
+    # A text without words has no evidence for either class.
+    best = (texts.select("id", "content", "evidence").unionByName(met.drop("word"))
+            .groupBy("id", "content").agg(F.coalesce(F.max("evidence"), F.lit(0.0)).alias("evidence")))
+    rows = docs.select(F.struct("*").alias("doc"), content.alias("own"))
+    same = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col("own") == F.col("content"))
+    return rows.join(best.hint("merge"), same).select("doc", (1 / (1 + F.exp(-STEEPNESS * (F.col("evidence") - EVEN_EVIDENCE)))).alias("score"))
+
+
+def score_toxicity(docs: DataFrame, models: SpellingModels | DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1) to (doc_id, text) rows; null and empty texts hold no evidence and score near 0.
 
     Returns (doc_id, score), one row for each row given, repeated ones included.
     """
+    if isinstance(models, DataFrame):
+        return scored_by_joins(docs, models).select(F.col("doc.doc_id").cast("long").alias("doc_id"), "score")
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +287,7 @@ def score_toxicity(docs: DataFrame, models: SpellingModels) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")
 
 
-def is_held_out() -> F.Column:
+def is_held_out() -> Column:
     """A third of the documents, by their id, never teaches; it measures the models."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
@@ -197,6 +314,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Documents that are not predicted toxic, all columns kept."""
     labels = read_table(spark, tables_dir, "labels")
     models = learn(training_rows(docs, labels))
+    if isinstance(models, DataFrame):
+        return (scored_by_joins(docs, models).where(F.col("score") < TOXIC_SCORE)
+                .select(*(F.col(f"doc.`{name}`").alias(name) for name in docs.columns)))
     shared = spark.sparkContext.broadcast(models)
     fields = docs.schema
 

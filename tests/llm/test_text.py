@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ from callsift.llm.bpe import default_vocabulary, encoder
 from callsift.llm.fingerprints import fingerprint, lexicon, likeness
 from callsift.llm.ngram_jaccard import choose_bands, join_similar
 from callsift.llm.token_store import EliasFano, read_token_table, write_token_table
-from callsift.llm.toxicity import learn, score_toxicity
+from callsift.llm.toxicity import learn, score_toxicity, scored_by_joins
 
 DOCS = "doc_id long, text string, lang string"
 PARTS = ["'", "s", "re", "ll", " ", "  ", "\n", "a", "Word", "é", "1", "²", "_", "-", "<|endoftext|>", "日", "́", "😀", "\U0001e4d0"]
@@ -46,6 +47,14 @@ def test_chunks_join_without_a_trace(library, monkeypatch):
     assert tool.reused > 0
 
 
+def test_runs_of_one_letter_are_encoded_once(library):
+    # Rolling hashes of these runs cut them at every allowed place.
+    began = time.monotonic()
+    for text in "混" * 300_000, "a b" + "混" * 50_000 + " c " + "混" * 50_000 + "1":
+        assert chunked_bpe.ChunkEncoder(encoder(default_vocabulary())).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert time.monotonic() - began < 60
+
+
 @given(st.lists(st.integers(0, 10**6), max_size=300))
 def test_elias_fano_returns_every_value(values):
     values = np.cumsum(np.array(values, np.int64))
@@ -105,11 +114,17 @@ def test_toxic_spellings_are_learned(spark):
     prose = lambda: " ".join("".join(draw.choices(["ta", "ri", "mo", "sel", "nu", "gu", "ro", "bo", "zi", "ik", "an", "ob"], k=3)) for _ in range(60))
     insult = lambda: "grobz" + draw.choice(["ik", "an", "el", "or", "us"])
     rows = [(f"{prose()} {insult()} {prose()}" if i % 4 == 0 else prose(), int(i % 4 == 0)) for i in range(400)]
-    models = learn(spark.createDataFrame(rows, "text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    models = learn(labelled)
     docs = spark.createDataFrame([(1, f"{prose()} grobzum {prose()}", "en"), (2, prose(), "en"), (3, None, "en"), (4, "", "en"),
                                   (5, f"{prose()} grobzan {prose()}", "en")], DOCS)
     scores = {r.doc_id: r.score for r in score_toxicity(docs, models).collect()}
     assert scores[5] >= 0.7 and scores[1] > 0.2 > 0.1 > max(scores[2], scores[3], scores[4])
+    # Models too large to send give the same scores, for repeated rows too.
+    repeated = docs.unionAll(docs.where("doc_id in (3, 5)"))
+    joined = scored_by_joins(repeated, learn(labelled, sent_runs=10), sent_words=20).select("doc.doc_id", "score").collect()
+    assert sorted(r.doc_id for r in joined) == [1, 2, 3, 3, 4, 5, 5]
+    assert all(r.score == pytest.approx(scores[r.doc_id], abs=1e-9) for r in joined)
 
 
 def test_fingerprints_tell_copies_edits_and_strangers_apart(spark):
