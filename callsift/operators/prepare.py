@@ -84,16 +84,19 @@ def profiled_calls(calls: DataFrame) -> DataFrame:
     return drop_parameterless(prepare_calls(calls)).filter(F.col("call_stack_id").isNotNull())
 
 
+def request_verdict() -> Column:
+    return (F.when(~F.col("headers_ok"), "Genuine")
+            .when(F.col("user_agent").eqNullSafe(F.lit("JMeter")), "Genuine")
+            .otherwise("Malicious"))
+
+
 def label_requests(calls: DataFrame, requests: DataFrame) -> DataFrame:
     """Attach each call's request verdict: Genuine, Malicious or null.
 
     Calls without a tag skip the join, so a large share of untagged calls
     does not pile up in one shuffle partition.
     """
-    verdict = (F.when(~F.col("headers_ok"), "Genuine")
-               .when(F.col("user_agent").eqNullSafe(F.lit("JMeter")), "Genuine")
-               .otherwise("Malicious"))
-    req = requests.select("tag", verdict.alias("label"))
+    req = requests.select("tag", request_verdict().alias("label"))
     tagged = calls.filter(F.col("tag").isNotNull()).join(req, "tag", "left")
     untagged = calls.filter(F.col("tag").isNull()).withColumn("label", F.lit(None).cast("string"))
     return tagged.unionByName(untagged)

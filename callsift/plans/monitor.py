@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.operators import drift as DR
 from callsift.operators import features as FE
 from callsift.operators import payload as PL
 from callsift.operators import prepare as PR
@@ -207,6 +208,15 @@ def flag_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.flag_suspects(FE.feature_records(m.calls, m.slots, m.leaves, m.texts, prof))
 
 
+def profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each week's calls of a context depart from its earlier weeks: when a profile must be learned anew."""
+    folder = fresh_output_dir(spark, "profile-drift")
+    DR.by_week(PR.profiled_calls(typed_calls(spark, tables_dir))).write.parquet(f"{folder}/calls")
+    m = MonitorInputs(spark.read.parquet(f"{folder}/calls"))
+    m.leaves.write.parquet(f"{folder}/leaves")
+    return DR.profile_drift(m.calls, spark.read.parquet(f"{folder}/leaves"))
+
+
 def run_monitor(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """The monitor job over the whole log.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.operators import incidents as I
 from callsift.operators import profile as P
 from callsift.operators import replay as RE
 from callsift.operators import response as R
@@ -28,6 +29,12 @@ def outlier_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.explain_outliers(feature_record_table(spark, tables_dir), SUSPECT_HEAD)
 
 
+def suspect_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attacks rather than single alerts: runs of suspect records on one field of one method."""
+    suspects = R.explain_outliers(feature_record_table(spark, tables_dir), [*SUSPECT_HEAD, "broker_ts"])
+    return I.suspect_incidents(suspects).select(*I.FIELD, "first_ts", "last_ts", "n_records", "n_call_stacks", "chars")
+
+
 def learn_signatures(spark: SparkSession, tables_dir: str, calls: MonitorInputs, out_dir: str) -> DataFrame:
     """Signatures per method and call stack; also written as one document per method."""
     moments = P.learn_moments(calls.leaves, calls.slots)
