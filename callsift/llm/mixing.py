@@ -61,7 +61,8 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Returns (doc_id, source, size, source_size, target, copies).  A null
     text has size 0; null is a source of its own.  Documents without words
-    follow the rule of their source and cost nothing.  Rows that repeat a
+    follow the rule of their source and cost nothing; a source of nothing else
+    is taken once.  Rows that repeat a
     doc_id share a hash and so are taken or left together.
     """
     spark = docs.sparkSession
@@ -71,7 +72,7 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
                  shifted.alias("hash")).write.parquet(f"{folder}/sizes"))
     sized = spark.read.parquet(f"{folder}/sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1).cast("long")
     (targets.withColumn("whole", whole).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
      .withColumn("bucket", F.lit(0).cast("long")).write.parquet(f"{folder}/budget0"))
     budget = spark.read.parquet(f"{folder}/budget0")
@@ -82,8 +83,9 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
         budget = spark.read.parquet(f"{folder}/budget{step}")
         if not budget.where("documents > 1").head(1):
             break
-    # The document in which the budget ends is taken if that comes closer to the target.
-    edge = (F.col("bucket") + F.when(F.col("left") * 2 >= F.col("words"), 1).otherwise(0)) * F.lit(1 << (HASH_BITS - STEP_BITS * step))
+    # The document in which the budget ends is taken if that comes closer to the target; whole copies may leave nothing to take.
+    ends = F.col("bucket") + F.when(F.col("left") * 2 >= F.col("words"), 1).otherwise(0)
+    edge = F.when(F.col("left") > 0, ends * F.lit(1 << (HASH_BITS - STEP_BITS * step))).otherwise(0)
     limits = small(budget.select(F.col("source").alias("of"), "source_size", "target", "whole", edge.alias("edge")), n)
     return (sized.join(limits, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "source", "size", "source_size", "target",
