@@ -2,7 +2,7 @@
 
 Each micro-batch is scored against the profile as of the previous batch
 (contexts seen for the first time only learn), then merged into the
-stored profile.  Redelivered records are dropped by the stream's own
+stored profile: it writes only what it teaches.  Redelivered records are dropped by the stream's own
 deduplication state, so a copy arriving in a later batch counts once.
 """
 
@@ -19,6 +19,7 @@ from callsift.session import fresh_output_dir
 from callsift.sources.broker import MESSAGE_ID
 from callsift.sources.invocations import split_invocations
 from callsift.sources.tables import BROKER_ENVELOPE
+from callsift.streaming.monitor_periods import profile_tables
 from callsift.streaming.runner import read_stream, run_batches
 
 PROFILE_COLUMNS = CONTEXT + ["kind", "path", "gram", "n", "mean", "sd"]
@@ -29,45 +30,42 @@ def _without_rarity(moments: DataFrame) -> DataFrame:
 
 
 def monitor_batch_handler(spark: SparkSession, out_dir: str):
-    store = P.ProfileStore(spark, f"{out_dir}/profile")
+    counts, moments = profile_tables(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        calls, rejects = split_invocations(batch)
+        folder = f"{out_dir}/work/batch={batch_id}"
+
+        def stored(table: DataFrame, name: str) -> DataFrame:
+            table.write.mode("overwrite").parquet(f"{folder}/{name}")
+            return spark.read.parquet(f"{folder}/{name}")
+
+        # The batch is read once, with the state that tells redelivered records.
+        calls, rejects = split_invocations(stored(batch, "received"))
         rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         profiled = profiled_calls(calls).withColumn("label", F.lit(None).cast("string"))
-        m = MonitorInputs.from_calls(spark, profiled, f"{out_dir}/work/batch={batch_id}")
-        counts = P.learn_counts(m.calls, m.leaves, m.texts)
-        moments = P.learn_moments(m.leaves, m.slots)
-        prev = store.latest_before(batch_id)
-        if prev is not None:
-            old_counts, old_moments = store.load(prev)
-            known = old_counts.filter(F.col("kind") == "context").select(*CONTEXT)
-            scored = m.calls.join(known, CONTEXT, "left_semi")
-            records = FE.feature_records(scored, m.slots, m.leaves, m.texts, FE.Profile(old_counts, old_moments))
+        m = MonitorInputs.from_calls(spark, profiled, folder)
+        old_counts, old_moments = counts.before(batch_id), moments.before(batch_id)
+        if old_counts is not None:
+            # Earlier batches are merged once, not by each lookup.
+            old = FE.Profile(stored(old_counts, "earlier_counts"), stored(old_moments, "earlier_moments"))
+            known = old.counts.filter(F.col("kind") == "context").select(*CONTEXT)
+            records = FE.feature_records(m.calls.join(known, CONTEXT, "left_semi"), m.slots, m.leaves, m.texts, old)
             records.write.mode("overwrite").parquet(f"{out_dir}/feature_records/batch={batch_id}")
-            counts = P.merge_counts(old_counts, counts)
-            moments = P.merge_moments(_without_rarity(old_moments), moments)
-            old_rarity = old_moments.filter(F.col("kind").startswith("rarity"))
-        else:
-            old_rarity = None
-        counts_now = FE.Profile(counts, moments)
-        rarity = P.rarity_moments(FE.rarest_gram(m.slots, m.texts, counts_now))
-        if old_rarity is not None:
-            rarity = P.merge_moments(old_rarity, rarity)
-        store.save(batch_id, counts, moments.unionByName(rarity))
+        counts.save(batch_id, P.learn_counts(m.calls, m.leaves, m.texts).select(*P.COUNT_COLUMNS))
+        learned = P.learn_moments(m.leaves, m.slots)
+        rarity = P.rarity_moments(FE.rarest_gram(m.slots, m.texts, FE.Profile(counts.as_of(batch_id), learned)))
+        moments.save(batch_id, learned.unionByName(rarity).select(*P.MOMENT_COLUMNS))
 
     return handle
 
 
 def stored_profile(spark: SparkSession, out_dir: str) -> DataFrame:
     """The profile after the last complete batch, as one long table."""
-    store = P.ProfileStore(spark, f"{out_dir}/profile")
-    version = store.latest()
-    if version is None:
+    counts, moments = (table.latest() for table in profile_tables(spark, out_dir))
+    if counts is None or moments is None:
         schema = "sw_id string, cx_id string, call_stack_id string, kind string, path string, gram string, " \
                  "n bigint, mean double, sd double"
         return spark.createDataFrame([], schema)
-    counts, moments = store.load(version)
     c = counts.select(*CONTEXT, "kind", "path", "gram", "n", F.lit(None).cast("double").alias("mean"),
                       F.lit(None).cast("double").alias("sd"))
     m = _without_rarity(moments).select(*CONTEXT, "kind", "path", F.lit(None).cast("string").alias("gram"),

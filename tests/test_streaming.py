@@ -69,6 +69,9 @@ def test_monitor_stream_equals_one_fit_and_survives_restart(spark, tmp_path):
     write(spark, extra + parts[1][:3], BROKER_ENVELOPE, src / "part9")
     again = run_monitor_stream(spark, str(src), str(out), max_files_per_trigger=1)
     assert profile_rows(again) == batch_profile(spark, everything + extra)
+    # The last batch only knew stack "1" and wrote no other context's counts.
+    last = spark.read.parquet(str(max((out / "profile" / "counts" / "deltas").glob("version=*"))))
+    assert {r.call_stack_id for r in last.select("call_stack_id").distinct().collect()} == {"1"}
 
 
 def frc_rows(start, n):
