@@ -1,4 +1,7 @@
-"""The effector's registry as a stream: alarm signatures per protected method and call stack."""
+"""The effector's registry as a stream: alarm signatures per protected method and call stack.
+
+Each batch writes only the alarms that it adds.
+"""
 
 from __future__ import annotations
 
@@ -10,24 +13,24 @@ from callsift.session import fresh_output_dir
 from callsift.sources.alarms import decoded_alarms
 from callsift.sources.tables import ALARM_LOG
 from callsift.streaming.runner import read_stream, run_batches
-from callsift.streaming.state import VersionedTable
+from callsift.streaming.state import DeltaTable
 
 REGISTRY_COLUMNS = R.REGISTRY_KEY + ["n_alarms", "signatures", "first_ts"]
 
 
+def registry_table(spark: SparkSession, out_dir: str) -> DeltaTable:
+    return DeltaTable(spark, f"{out_dir}/registry", R.merge_registry)
+
+
 def registry_handler(spark: SparkSession, out_dir: str):
-    registry = VersionedTable(spark, f"{out_dir}/registry")
+    registry = registry_table(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = R.registry_entries(decoded_alarms(batch))
-        prev = registry.latest_before(batch_id)
-        old = registry.load(prev) if prev is not None else None
+        fresh = registry.save(batch_id, R.registry_entries(decoded_alarms(batch))).select(*R.REGISTRY_KEY)
+        old = registry.before(batch_id)
         if old is not None:
-            fresh = entries.join(old.select(*R.REGISTRY_KEY), R.REGISTRY_KEY, "left_anti")
-        else:
-            fresh = entries
-        fresh.select(*R.REGISTRY_KEY).write.mode("overwrite").parquet(f"{out_dir}/newly_protected/batch={batch_id}")
-        registry.save(batch_id, R.merge_registry(old, entries))
+            fresh = fresh.join(old.select(*R.REGISTRY_KEY), R.REGISTRY_KEY, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{out_dir}/newly_protected/batch={batch_id}")
 
     return handle
 
@@ -36,11 +39,10 @@ def run_effector_registry(spark: SparkSession, source: str, out_dir: str, file_g
                           max_files_per_trigger: int | None = None) -> DataFrame:
     stream = read_stream(spark, source, ALARM_LOG, file_glob, max_files_per_trigger)
     run_batches(stream, registry_handler(spark, out_dir), f"{out_dir}/checkpoint")
-    registry = VersionedTable(spark, f"{out_dir}/registry")
-    version = registry.latest()
-    if version is None:
+    registry = registry_table(spark, out_dir).latest()
+    if registry is None:
         return R.alarm_registry(decoded_alarms(spark.createDataFrame([], ALARM_LOG)))
-    return R.registry_view(registry.load(version)).select(*REGISTRY_COLUMNS)
+    return R.registry_view(registry).select(*REGISTRY_COLUMNS)
 
 
 def effector_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
