@@ -21,6 +21,7 @@ from callsift.streaming.executor_stream import run_executor_stream
 from callsift.streaming.monitor_periods import run_monitor_periods
 from callsift.streaming.monitor_stream import run_monitor_stream
 from callsift.streaming.planner_stream import run_planner_stream
+from callsift.streaming.runner import read_stream, run_batches
 from callsift.streaming.state import DeltaTable
 
 
@@ -178,3 +179,20 @@ def test_effector_registry_stream_equals_batch(spark, tmp_path):
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
     batches = spark.read.parquet(str(out / "newly_protected"))
     assert batches.count() == 2
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_stream_reads_a_table_stored_as_a_folder_or_as_a_file(spark, tmp_path, as_folder):
+    tables, seen = tmp_path / "tables", []
+    for name, start in (("inv_log", 0), ("frc_log", 100)):
+        rows = spark.createDataFrame(inv_rows(start, 6, "1"), BROKER_ENVELOPE)
+        rows.repartition(2 if as_folder else 1).write.parquet(str(tmp_path / name))
+        if as_folder:
+            (tables / f"{name}.parquet").mkdir(parents=True)
+        tables.mkdir(exist_ok=True)
+        for i, part in enumerate(sorted((tmp_path / name).glob("part-*.parquet"))):
+            to = tables / f"{name}.parquet"
+            (to / f"part-{i}.parquet" if as_folder else to).write_bytes(part.read_bytes())
+    stream = read_stream(spark, str(tables), BROKER_ENVELOPE, "inv_log.parquet")
+    run_batches(stream, lambda batch, _: seen.extend(r.msg_offset for r in batch.collect()), str(tmp_path / "checkpoint"))
+    assert sorted(seen) == list(range(6))
