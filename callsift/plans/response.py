@@ -35,6 +35,13 @@ def suspect_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.suspect_incidents(suspects).select(*I.FIELD, "first_ts", "last_ts", "n_records", "n_call_stacks", "chars")
 
 
+def with_stored_leaves(calls: MonitorInputs, folder: str) -> MonitorInputs:
+    """Write the leaves, so that several readers do not each walk the payloads again."""
+    calls.leaves.write.parquet(f"{folder}/leaves")
+    calls.leaves = calls.calls.sparkSession.read.parquet(f"{folder}/leaves")
+    return calls
+
+
 def learn_signatures(spark: SparkSession, tables_dir: str, calls: MonitorInputs, out_dir: str) -> DataFrame:
     """Signatures per method and call stack; also written as one document per method."""
     moments = P.learn_moments(calls.leaves, calls.slots)
@@ -46,8 +53,8 @@ def learn_signatures(spark: SparkSession, tables_dir: str, calls: MonitorInputs,
 
 
 def build_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    calls = inputs_of(stored_calls(spark, tables_dir)[0])
-    return learn_signatures(spark, tables_dir, calls, fresh_output_dir(spark, "signatures"))
+    folder = fresh_output_dir(spark, "signatures")
+    return learn_signatures(spark, tables_dir, with_stored_leaves(inputs_of(stored_calls(spark, tables_dir)[0]), folder), folder)
 
 
 def run_effector_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -55,9 +62,7 @@ def run_effector_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     alarms = A.decoded_alarms(read_table(spark, tables_dir, "alarm_log"))
     requests = read_table(spark, tables_dir, "requests")
     label_requests(profiled_calls(stored_calls(spark, tables_dir)[0]), requests).write.parquet(f"{out_dir}/calls")
-    m = MonitorInputs(spark.read.parquet(f"{out_dir}/calls"))
-    m.leaves.write.parquet(f"{out_dir}/leaves")
-    m.leaves = spark.read.parquet(f"{out_dir}/leaves")
+    m = with_stored_leaves(MonitorInputs(spark.read.parquet(f"{out_dir}/calls")), out_dir)
     profile = Profile(m.leaves.limit(0), P.learn_moments(m.leaves, m.slots))
     covered = RE.covered_calls(m.calls, alarms)
     RE.blocked_calls(covered, leaf_variations(m.leaves, profile), alarms).write.parquet(f"{out_dir}/blocked")
@@ -75,6 +80,7 @@ def signature_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_invocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls that deviate on a path which a signature of their method and call stack names."""
-    calls = inputs_of(stored_calls(spark, tables_dir)[0])
-    signatures = learn_signatures(spark, tables_dir, calls, fresh_output_dir(spark, "signatures"))
+    folder = fresh_output_dir(spark, "signatures")
+    calls = with_stored_leaves(inputs_of(stored_calls(spark, tables_dir)[0]), folder)
+    signatures = learn_signatures(spark, tables_dir, calls, folder)
     return R.screen_invocations(calls.calls, calls.leaves, signatures)
