@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.distances import pairwise
 from callsift.operators import lof as L
+from callsift.operators import neighbours
 from callsift.operators.neighbours import PointSets
 
 
@@ -76,6 +77,16 @@ def test_far_blocks_are_never_compared(spark, metric):
     assert got == {(p, q, ranks[p][d[p, q]]) for p in range(300) for q in range(300) if ranks[p].get(d[p, q], 9) <= 5}
 
 
+def test_blocks_that_share_a_task_get_each_point_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "AREAS", 2)
+    x = np.round(np.random.default_rng(9).normal(size=(200, 4)), 2)
+    df = points(spark, list(x))
+    sets = PointSets(L.unique_points(df, ["g"], ["id"])[0], ["g"], 4, block_size=20)
+    assert sets.parts > 8 and neighbours.routes(sets.near, sets.together).count() <= 3 * sets.parts < sets.near.count()
+    got = [r.lof for r in L.lof_scores(df, ["g"], ["id"], k=4, block_size=20).orderBy("id").collect()]
+    assert got == pytest.approx(brute_force_lof(x, 4, "distinct"), rel=1e-9)
+
+
 def test_identical_points_score_one(spark):
     got = L.lof_scores(points(spark, [1, 1, 1]), ["g"], ["id"], k=2).collect()
     assert [r.lof for r in got] == [1.0, 1.0, 1.0]
