@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,15 @@ def test_transformer_on_ml_vectors(spark):
     df = spark.createDataFrame([(i, Vectors.dense([float(v)])) for i, v in enumerate([0, 1, 2, 3, 10])], schema)
     out = LocalOutlierFactor(k=2, featuresCol="vec", idCols=["id"]).transform(df)
     assert [r.lof for r in out.orderBy("id").collect()] == pytest.approx([1, 1, 1, 1, 3.75])
+
+
+def test_points_compare_themselves_with_few_others(spark, monkeypatch):
+    x = np.random.default_rng(10).normal(size=(6000, 2))
+    own = pd.DataFrame({"grp": 0, "blk": 0, "uid": range(6000), "w": 1, "features": list(x), "reach": None, "bound": np.inf})
+    compared, close_pairs = [], neighbours.close_pairs
+    monkeypatch.setattr(neighbours, "close_pairs", lambda a, b, *rest: compared.append(len(a) * len(b)) or close_pairs(a, b, *rest))
+    found = neighbours.Distances(own, 5, "euclid", "distinct")
+    found.meet(own)
+    assert sum(compared) < 6000 ** 2 / 5
+    got = found.result().set_index("uid")["k_dist"]
+    assert [got[i] for i in range(50)] == [np.unique(row[row > 0])[4] for row in pairwise(x[:50], x, "euclid")]
