@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from builders import call_inputs
-from callsift.operators.payload import char_grams
+from callsift.operators.payload import char_grams, dealt_out
 
 
 def test_worked_flattening(spark):
@@ -90,3 +90,10 @@ def test_integral_doubles_are_measured_as_integers(spark):
     raw = raw_log(spark, [message(["HERE"]).replace('"HERE"', t) for t in texts])
     slots = explode_slots(profiled_calls(ingest_invocations(raw)))
     assert [r.whole_len for r in slots.orderBy("msg_offset").collect()] == [3, 4, 5, 5]
+
+
+def test_few_texts_are_cut_by_many_tasks(spark):
+    texts = spark.range(200).selectExpr("'p0' AS agg_path", "array(concat('text ', id)) AS texts").distinct()
+    used = dealt_out(texts).select(F.spark_partition_id().alias("part")).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert texts.select(F.spark_partition_id().alias("part")).distinct().count() == 1
