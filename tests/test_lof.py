@@ -154,3 +154,10 @@ def test_points_compare_themselves_with_few_others(spark, monkeypatch):
     assert sum(compared) < 6000 ** 2 / 5
     got = found.result().set_index("uid")["k_dist"]
     assert [got[i] for i in range(50)] == [np.unique(row[row > 0])[4] for row in pairwise(x[:50], x, "euclid")]
+
+
+def test_points_are_moved_without_their_distances_to_pivots(spark):
+    df = points(spark, range(200))
+    sets = PointSets(L.unique_points(df, ["g"], ["id"])[0], ["g"], 4, block_size=20)
+    assert set(sets.points.columns) == {"grp", "blk", "uid", "w", "features", "bound"}
+    assert sets.extents.count() == sets.parts > 8
