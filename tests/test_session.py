@@ -5,7 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from callsift.session import materialize
+from callsift.operators.lof import lof_scores
+from callsift.session import checkpoint_root, materialize
 
 
 def shuffle_files(spark) -> set[str]:
@@ -21,3 +22,12 @@ def test_stored_table_keeps_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffle_files(spark) - before
     assert kept.agg(F.sum("total")).first()[0] == 499500
+
+
+def test_scores_leave_no_placed_points(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "callsift-runs"
+    before = set(root.glob("*/*"))
+    points = spark.range(60).select(F.lit(0).alias("g"), "id", F.array(F.col("id").cast("double"), F.sin("id")).alias("features"))
+    assert lof_scores(points, ["g"], ["id"], k=3).count() == 60
+    left = [spark.read.parquet(str(folder)).columns for folder in set(root.glob("*/*")) - before]
+    assert left and not [columns for columns in left if {"blk", "features"} <= set(columns)]
